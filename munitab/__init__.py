@@ -6,4 +6,11 @@ tables.  Every operator is a ``DataFrame -> DataFrame`` function or a
 ``Column`` expression; the jobs in ``munitab.plans`` compose them.
 """
 
-__all__ = ["catalog"]
+import sys
+
+from pyspark import cloudpickle
+
+# Per-row helpers (HTML, CSV and Unicode readers) run inside Python workers.
+# Shipping this package's functions by value lets them run there even when
+# the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

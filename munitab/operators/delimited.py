@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munitab.functions.delimited import records, split_header
-from munitab.session import ship_package
 
 _OUT_BATCH = 8192
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -78,7 +77,6 @@ def file_records(files: DataFrame, key_col: str = "file_path", text_col: str = "
     Fields are trimmed; empty and 'NA' are null.  Output batches are bounded,
     so a large file streams out of its task in pieces.
     """
-    ship_package(files.sparkSession)
     schema = T.StructType([
         T.StructField("file_path", T.StringType()),
         T.StructField("record_no", T.LongType()),
@@ -99,7 +97,6 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def file_headers(files: DataFrame, key_col: str = "file_id", text_col: str = "text") -> DataFrame:
     """(key, header, n_records) per file: its field names and its record count."""
-    ship_package(files.sparkSession)
     key = files.select(key_col).schema.fields[0]
     schema = T.StructType([
         key,

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munitab.functions.markup import first_table_grid, link_hrefs
-from munitab.session import ship_package
 
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -57,7 +56,6 @@ def page_grids(pages: DataFrame, keep=("page_id",), html_col: str = "html") -> D
     with nulls, an all-``<th>`` first row dropped.  A page without a table has
     an empty grid.
     """
-    ship_package(pages.sparkSession)
     kept = pages.select(*keep)
     schema = T.StructType([*kept.schema.fields, T.StructField("grid", GRID_TYPE)])
     return pages.select(*keep, F.col(html_col)).mapInArrow(_grid_batches, schema)
@@ -86,7 +84,6 @@ def page_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
     Entities in the attribute are decoded; nothing else is changed.  Pages
     with null html yield nothing.
     """
-    ship_package(pages.sparkSession)
     schema = T.StructType([
         T.StructField("page_id", T.LongType()),
         T.StructField("hrefs", T.ArrayType(T.StringType())),

@@ -294,3 +294,56 @@ def approx_units_fetched(spark: SparkSession, tables_dir: str, rsd: float = 0.01
     return (status.groupBy("preset")
             .agg(F.countDistinct("page_id").alias("n_pages"),
                  F.approx_count_distinct(unit, rsd).alias("n_units")))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain SQL statements of what some jobs return, over the landed tables as
+# views; tests run them in DuckDB and compare.  The status is written with
+# regex removals instead of a token scan, so it shares no code with the job.
+
+FETCH_STATUS_SQL = r"""
+SELECT DISTINCT page_id, cut_comuna, anio, preset, fetched_at,
+  CASE
+    WHEN html IS NULL OR regexp_matches(html, '^\s*$') THEN 'missing'
+    WHEN len(list_filter(
+           regexp_extract_all(
+             regexp_replace(
+               regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+               '(?is)<script\b[^>]*>.*?(</script\s*>|$)', '', 'g'),
+             '<[a-zA-Z](?:[^>"'']|"[^"]*"|''[^'']*'')*>?'),
+           lambda t: regexp_matches(t, '^(?i)<table[\s/>]'))) > 0 THEN 'ok'
+    ELSE 'no_table'
+  END AS status
+FROM crime_pages
+"""
+
+LATEST_FETCH_SQL = f"""
+WITH s AS ({FETCH_STATUS_SQL}),
+units AS (
+  SELECT cut_comuna, anio, preset, count(DISTINCT page_id) AS n_fetches,
+         count(DISTINCT page_id) FILTER (WHERE status <> 'ok') AS n_failed
+  FROM s GROUP BY cut_comuna, anio, preset),
+best AS (
+  SELECT cut_comuna, anio, preset, page_id, fetched_at,
+         row_number() OVER (PARTITION BY cut_comuna, anio, preset
+                            ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM s WHERE status = 'ok')
+SELECT u.cut_comuna, u.anio, u.preset, b.page_id, b.fetched_at, u.n_fetches, u.n_failed
+FROM units u LEFT JOIN best b
+  ON b.rn = 1 AND b.cut_comuna = u.cut_comuna AND b.anio = u.anio AND b.preset = u.preset
+"""
+
+UNITS_FETCHED_SQL = f"""
+WITH s AS ({FETCH_STATUS_SQL})
+SELECT preset, count(DISTINCT page_id) AS n_pages,
+       count(DISTINCT CASE WHEN status = 'ok' THEN cut_comuna::VARCHAR || '/' || anio::VARCHAR END)
+         AS n_units
+FROM s GROUP BY preset
+"""
+
+UNMATCHED_COMMUNES_SQL = """
+SELECT cut_comuna, count(DISTINCT page_id) AS n_pages, min(anio) AS first_year, max(anio) AS last_year
+FROM crime_pages
+WHERE cut_comuna NOT IN (SELECT cut_comuna FROM comunas WHERE cut_comuna IS NOT NULL)
+GROUP BY cut_comuna
+"""

@@ -166,3 +166,14 @@ def approx_waste_quantiles(spark: SparkSession, tables_dir: str,
             .select("cut_region", "tipo_tratamiento", "n",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain SQL of what a job returns, over the landed tables as views; tests run
+# it in DuckDB and compare.
+
+DUPLICATE_DOWNLOADS_SQL = """
+SELECT file_path, count(*) AS n_downloads, count(DISTINCT content) AS n_contents,
+       min(downloaded_at) AS first_at, max(downloaded_at) AS last_at
+FROM waste_files GROUP BY file_path HAVING count(*) >= 2
+"""

@@ -8,8 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import munitab
-
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -40,18 +38,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers run this package's per-row helpers.
-
-    On a cluster the package is normally installed on every executor; when it
-    is not importable there (a local run from a source checkout), its
-    functions travel with the task by value instead of by module reference.
-    """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(munitab)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only when the table is proven small by counting it.
 
