@@ -1,103 +1,119 @@
 """Per-document HTML readers used inside Spark tasks.
 
 Spark's ``xpath`` functions need well-formed XML, which landed web pages are
-not (unclosed ``<meta>``, omitted end tags, entities).  These helpers use the
-standard library's tolerant ``html.parser`` and work on one document at a
-time; the operators in ``munitab.operators.markup`` run them over Arrow
-batches so that Spark partitions and parallelises the work.
+not (unclosed ``<meta>``, omitted end tags, entities).  These helpers scan a
+document with one compiled pattern that stops only where it matters: comments
+and whole ``<script>``/``<style>`` elements (skipped), the tags of interest,
+and other tags whose quoted attribute values could hide markup.  Text between
+stops has its remaining tags dropped and its entities decoded with the
+standard library.  The operators in ``munitab.operators.markup`` run these
+over Arrow batches so that Spark partitions and parallelises the work.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
-_CELL_TAGS = ("td", "th")
+_ATTRS = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+_SKIP = (
+    r"<!--.*?(?:-->|\Z)"                                       # comment
+    rf"|<(script|style)\b{_ATTRS}>.*?(?:</\1\s*>|\Z)"          # raw-text element
+)
+_QUOTED_TAG = rf"|<[a-z][^>\"']*(?:\"[^\"]*\"|'[^']*'){_ATTRS}>"  # may hide markup in quotes
 
+_TABLE_STOPS = re.compile(
+    _SKIP + rf"|<(/?)(table|tr|td|th)(?=[\s/>])({_ATTRS})>" + _QUOTED_TAG, re.S | re.I)
+_LINK_STOPS = re.compile(_SKIP + rf"|<(/?)(a)(?=[\s/>])({_ATTRS})>" + _QUOTED_TAG, re.S | re.I)
 
-def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
-    for key, value in attrs:
-        if key == name:
-            try:
-                n = int(str(value).strip())
-            except (TypeError, ValueError):
-                return 1
-            return n if n >= 1 else 1
-    return 1
+_ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+_INNER_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 
 
-class _FirstTableParser(HTMLParser):
-    """Collects the rows of the first ``<table>`` of a document.
+def _attrs(text: str) -> dict[str, str]:
+    """Attributes of a start tag, names lower-cased, first occurrence wins."""
+    out: dict[str, str] = {}
+    for name, value in _ATTR.findall(text):
+        name = name.lower()
+        if name in out:
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[name] = unescape(value)
+    return out
+
+
+def _span(attrs: dict[str, str], name: str) -> int:
+    try:
+        k = int(attrs.get(name, "1").strip())
+    except ValueError:
+        return 1
+    return k if k >= 1 else 1
+
+
+def _cell_text(parts: list[str]) -> str:
+    text = "".join(parts)
+    if "<" in text:
+        text = _INNER_TAG.sub("", text)
+    if "&" in text:
+        text = unescape(text)
+    return text.strip()
 
-    Only rows and cells of that table itself count; a table nested inside it
-    contributes text to the enclosing cell.  Comments and scripts are skipped
-    by ``HTMLParser`` itself.
-    """
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.depth = 0          # table nesting depth inside the first table
-        self.done = False       # first table closed
-        self.seen = False       # first table opened
-        self.rows: list[list[tuple[str, int, int, bool]]] = []
-        self.row: list[tuple[str, int, int, bool]] | None = None
-        self.cell: list[str] | None = None
-        self.cell_attrs: tuple[int, int, bool] = (1, 1, False)
-
-    # -- helpers
-    def _close_cell(self) -> None:
-        if self.cell is not None and self.row is not None:
-            colspan, rowspan, is_th = self.cell_attrs
-            self.row.append(("".join(self.cell).strip(), colspan, rowspan, is_th))
-        self.cell = None
-
-    def _close_row(self) -> None:
-        self._close_cell()
-        if self.row is not None:
-            self.rows.append(self.row)
-        self.row = None
-
-    # -- parser callbacks
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if tag == "table":
-            if not self.seen:
-                self.seen = True
-                self.depth = 1
-                return
-            self.depth += 1
-            return
-        if not self.seen or self.depth != 1:
-            return
-        if tag == "tr":
-            self._close_row()
-            self.row = []
-        elif tag in _CELL_TAGS:
-            self._close_cell()
-            if self.row is None:
-                self.row = []
-            self.cell = []
-            self.cell_attrs = (_span(attrs, "colspan"), _span(attrs, "rowspan"), tag == "th")
-
-    def handle_endtag(self, tag):
-        if self.done or not self.seen:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_row()
-                self.done = True
-            return
-        if self.depth != 1:
-            return
-        if tag == "tr":
-            self._close_row()
-        elif tag in _CELL_TAGS:
-            self._close_cell()
-
-    def handle_data(self, data):
-        if self.seen and not self.done and self.cell is not None:
-            self.cell.append(data)
+def _first_table_rows(html: str) -> list[list[tuple[str, int, int, bool]]]:
+    """Cells (text, colspan, rowspan, is_th) of each row of the first table.
+
+    Rows and cells of a table nested inside it add text to the enclosing cell.
+    """
+    rows: list[list[tuple[str, int, int, bool]]] = []
+    row: list | None = None
+    cell: list[str] | None = None
+    colspan = rowspan = 1
+    is_th = False
+    depth = 0
+    last = 0
+    for m in _TABLE_STOPS.finditer(html):
+        if cell is not None:
+            cell.append(html[last:m.start()])
+        last = m.end()
+        name = m.group(3)
+        if name is None:
+            continue
+        name = name.lower()
+        end = bool(m.group(2))
+        if name == "table":
+            if not end:
+                depth += 1
+            elif depth:
+                depth -= 1
+                if depth == 0:
+                    break
+            continue
+        if depth != 1:
+            continue
+        if cell is not None and (name in ("td", "th") or name == "tr"):
+            row.append((_cell_text(cell), colspan, rowspan, is_th))
+            cell = None
+        if name == "tr":
+            if row is not None:
+                rows.append(row)
+            row = None if end else []
+        elif not end:
+            if row is None:
+                row = []
+            cell = []
+            attrs = m.group(4)
+            if attrs.strip():
+                a = _attrs(attrs)
+                colspan, rowspan = _span(a, "colspan"), _span(a, "rowspan")
+            else:
+                colspan = rowspan = 1
+            is_th = name == "th"
+    if cell is not None:
+        row.append((_cell_text(cell), colspan, rowspan, is_th))
+    if row is not None:
+        rows.append(row)
+    return rows
 
 
 def _layout(rows: list[list[tuple[str, int, int, bool]]]) -> list[list[str | None]]:
@@ -105,6 +121,9 @@ def _layout(rows: list[list[tuple[str, int, int, bool]]]) -> list[list[str | Non
     grid: list[list[str | None]] = []
     carry: dict[int, tuple[str, int]] = {}   # position -> (text, rows still covered)
     for row in rows:
+        if not carry and all(c[1] == 1 and c[2] == 1 for c in row):
+            grid.append([c[0] for c in row])
+            continue
         placed: dict[int, str] = {}
         spans: dict[int, tuple[str, int]] = {}
         pos = 0
@@ -134,39 +153,24 @@ def first_table_grid(html: str | None) -> list[list[str | None]]:
     """
     if not html:
         return []
-    parser = _FirstTableParser()
-    parser.feed(html)
-    parser.close()
-    parser._close_row()
-    rows = parser.rows
+    rows = _first_table_rows(html)
     if not rows:
         return []
     grid = _layout(rows)
-    if rows[0] and all(is_th for *_, is_th in rows[0]):
+    if rows[0] and all(c[3] for c in rows[0]):
         grid = grid[1:]
     width = max((len(r) for r in grid), default=0)
     return [r + [None] * (width - len(r)) for r in grid]
 
 
-class _LinkParser(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.hrefs: list[str] = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag != "a":
-            return
-        for key, value in attrs:
-            if key == "href":
-                self.hrefs.append("" if value is None else value)
-                return
-
-
 def link_hrefs(html: str | None) -> list[str]:
     """``href`` of every ``<a>`` that has one, in document order, entities decoded."""
     if html is None:
         return []
-    parser = _LinkParser()
-    parser.feed(html)
-    parser.close()
-    return parser.hrefs
+    out = []
+    for m in _LINK_STOPS.finditer(html):
+        if m.group(3) is not None and not m.group(2):
+            attrs = _attrs(m.group(4))
+            if "href" in attrs:
+                out.append(attrs["href"])
+    return out

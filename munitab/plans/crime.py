@@ -18,7 +18,7 @@ from munitab import catalog
 from munitab.functions.columns import cast_numeric_lenient, month_start_date
 from munitab.operators.markup import grid_rows, has_table, page_grids
 from munitab.operators.tables import join_dimension, latest_per_key, sort_nulls_last
-from munitab.session import fresh_path
+from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
 OK, MISSING, NO_TABLE = "ok", "missing", "no_table"
@@ -74,8 +74,12 @@ def chosen_pages(pages: DataFrame, preset: str) -> DataFrame:
     best = latest_per_key(fetch_status(of_preset).where(F.col("status") == F.lit(OK)),
                           ["cut_comuna", "anio"], ["fetched_at", "page_id"])
     ids = best.select(F.col("latest.page_id").alias("page_id"))
+    # Spread the chosen bodies over the full shuffle width before the Python
+    # parse; the hash on page_id also serves the copy removal, so it is the
+    # only shuffle of bodies.
     return (of_preset.select("page_id", "cut_comuna", "anio", "html")
             .join(ids, "page_id", "left_semi")
+            .repartition(shuffle_partitions(pages.sparkSession), "page_id")
             .distinct())
 
 

@@ -47,3 +47,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, sized by the operator of the cluster for its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
