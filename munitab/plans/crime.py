@@ -351,3 +351,9 @@ FROM crime_pages
 WHERE cut_comuna NOT IN (SELECT cut_comuna FROM comunas WHERE cut_comuna IS NOT NULL)
 GROUP BY cut_comuna
 """
+
+DAILY_OUTCOMES_SQL = f"""
+WITH s AS ({FETCH_STATUS_SQL})
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status, count(DISTINCT page_id) AS n_fetches
+FROM s GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ the landed pages instead of over the network and list the files to fetch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munitab import catalog
@@ -36,40 +36,49 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return winners.join(bodies, "page_id").select("url", "page_id", "fetched_at", "html", "n_fetches")
 
 
-def resource_links(latest: DataFrame, base: str = catalog.PORTAL_BASE,
+def current_links(latest: DataFrame) -> DataFrame:
+    """(url, page_id, link_no, href): every link of each URL's current page."""
+    return (page_links(latest.select("page_id", "html"))
+            .join(latest.select("page_id", "url"), "page_id"))
+
+
+def resource_links(links: DataFrame, base: str = catalog.PORTAL_BASE,
                    pattern: str = catalog.RESOURCE_LINK_PATTERN) -> DataFrame:
-    """(index_url, index_page_id, link_no, href, resource_url) from index pages."""
-    index = latest.where(~F.col("url").contains("/resource/")).select("url", "page_id", "html")
-    links = page_links(index).join(index.select("page_id", "url"), "page_id")
-    return (links.where(F.col("href").rlike(pattern))
+    """(index_url, index_page_id, link_no, href, resource_url) from index pages.
+
+    Index pages are current pages whose URL has no '/resource/'; their
+    matching site-relative links are resolved against ``base``.
+    """
+    index = links.where(~F.col("url").contains("/resource/"))
+    return (index.where(F.col("href").rlike(pattern))
             .select(F.col("url").alias("index_url"), F.col("page_id").alias("index_page_id"),
                     "link_no", "href", concat_url(base, "href").alias("resource_url")))
 
 
-def file_links(latest: DataFrame, pattern: str = catalog.DATA_FILE_LINK_PATTERN) -> DataFrame:
+def file_links(links: DataFrame, pattern: str = catalog.DATA_FILE_LINK_PATTERN) -> DataFrame:
     """(url, file_no, file_url): data-file links of each page, numbered in page order.
 
     Numbering is a window per page, and a page holds a bounded set of links.
     """
-    from pyspark.sql import Window
-
-    pages = latest.select("url", "page_id", "html")
-    links = page_links(pages).where(F.col("href").rlike(pattern))
-    numbered = links.withColumn("file_no", F.row_number().over(
+    files = links.where(F.col("href").rlike(pattern))
+    numbered = files.withColumn("file_no", F.row_number().over(
         Window.partitionBy("page_id").orderBy("link_no")).cast("int"))
-    return numbered.join(pages.select("page_id", "url"), "page_id").select(
-        "url", "file_no", F.col("href").alias("file_url"))
+    return numbered.select("url", "file_no", F.col("href").alias("file_url"))
 
 
-def followed_links(latest: DataFrame, base: str = catalog.PORTAL_BASE) -> DataFrame:
-    """Each resource link joined to its landed page's data-file links."""
-    res = resource_links(latest, base)
-    targets = latest.join(res.select(F.col("resource_url").alias("url")).distinct(), "url", "left_semi")
-    files = file_links(targets)
+def followed_from_links(links: DataFrame, base: str = catalog.PORTAL_BASE) -> DataFrame:
+    """Each resource link of an index page joined to its target page's file links."""
+    res = resource_links(links, base)
+    files = file_links(links)
     return (res.join(files, res["resource_url"] == files["url"])
             .select("index_url", "index_page_id", "link_no", "resource_url", "file_no", "file_url"))
 
 
+def followed_links(latest: DataFrame, base: str = catalog.PORTAL_BASE) -> DataFrame:
+    """Follow links over the current version of every landed page."""
+    return followed_from_links(current_links(latest), base)
+
+
 def first_seen_links(followed: DataFrame) -> DataFrame:
     """(file_url, first_seen): distinct file links ranked by first occurrence.
 
@@ -124,7 +133,7 @@ def html_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resource_page_links(spark: SparkSession, tables_dir: str,
                         base: str = catalog.PORTAL_BASE) -> DataFrame:
-    return resource_links(_latest(spark, tables_dir), base).select(
+    return resource_links(current_links(_latest(spark, tables_dir)), base).select(
         "index_url", "link_no", "href", "resource_url")
 
 
