@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from munitab import catalog
 from munitab.functions.columns import cast_numeric_lenient, month_start_date
 from munitab.operators.markup import grid_rows, has_table, page_grids
-from munitab.operators.tables import join_dimension, latest_per_key, sort_nulls_last
+from munitab.operators.tables import join_dimension, latest_id_per_key, sort_nulls_last
 from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
@@ -57,23 +57,21 @@ def latest_fetch(status: DataFrame) -> DataFrame:
     The page that counts is the ok page with the greatest fetched_at, ties to
     the larger page_id; units without one get null page_id and fetched_at.
     """
-    units = (status.groupBy("cut_comuna", "anio", "preset")
-             .agg(F.count(F.lit(1)).alias("n_fetches"),
-                  F.count(F.when(F.col("status") != F.lit(OK), F.lit(1))).alias("n_failed"),
-                  F.max(F.when(F.col("status") == F.lit(OK),
-                               F.struct("fetched_at", "page_id"))).alias("best")))
-    return units.select("cut_comuna", "anio", "preset",
-                        F.col("best.page_id").alias("page_id"),
-                        F.col("best.fetched_at").alias("fetched_at"),
-                        "n_fetches", "n_failed")
+    unit = ["cut_comuna", "anio", "preset"]
+    counts = (status.groupBy(*unit)
+              .agg(F.count(F.lit(1)).alias("n_fetches"),
+                   F.count(F.when(F.col("status") != F.lit(OK), F.lit(1))).alias("n_failed")))
+    best = latest_id_per_key(status, unit, "fetched_at", "page_id",
+                             where=F.col("status") == F.lit(OK))
+    return counts.join(best, unit).select(*unit, "page_id", "fetched_at", "n_fetches", "n_failed")
 
 
 def chosen_pages(pages: DataFrame, preset: str) -> DataFrame:
     """Per (commune, year): the latest ok page of ``preset``, one copy, with html."""
     of_preset = pages.where(F.col("preset") == F.lit(preset))
-    best = latest_per_key(fetch_status(of_preset).where(F.col("status") == F.lit(OK)),
-                          ["cut_comuna", "anio"], ["fetched_at", "page_id"])
-    ids = best.select(F.col("latest.page_id").alias("page_id"))
+    best = latest_id_per_key(fetch_status(of_preset).where(F.col("status") == F.lit(OK)),
+                             ["cut_comuna", "anio"], "fetched_at", "page_id")
+    ids = best.select("page_id")
     # Spread the chosen bodies over the full shuffle width before the Python
     # parse; the hash on page_id also serves the copy removal, so it is the
     # only shuffle of bodies.

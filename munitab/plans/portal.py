@@ -15,6 +15,7 @@ from munitab import catalog
 from munitab.functions.columns import concat_url, download_file_name
 from munitab.operators.markup import page_links
 from munitab.operators.ranking import global_row_number
+from munitab.operators.tables import latest_id_per_key
 from munitab.sources.landed import read_table
 
 
@@ -25,15 +26,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     of the URL, failed ones included.  The choice is made on narrow columns;
     bodies join back by page_id.
     """
-    counts = (pages.groupBy("url")
-              .agg(F.count(F.lit(1)).alias("n_fetches"),
-                   F.max(F.when(F.col("html").isNotNull(), F.struct("fetched_at", "page_id")))
-                   .alias("latest")))
-    winners = counts.where(F.col("latest").isNotNull()).select(
-        "url", F.col("latest.page_id").alias("page_id"),
-        F.col("latest.fetched_at").alias("fetched_at"), "n_fetches")
+    counts = pages.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
+    winners = latest_id_per_key(pages, ["url"], "fetched_at", "page_id",
+                                where=F.col("html").isNotNull()).where(F.col("page_id").isNotNull())
     bodies = pages.select("page_id", "html").where(F.col("html").isNotNull())
-    return winners.join(bodies, "page_id").select("url", "page_id", "fetched_at", "html", "n_fetches")
+    return (winners.join(counts, "url").join(bodies, "page_id")
+            .select("url", "page_id", "fetched_at", "html", "n_fetches"))
 
 
 def current_links(latest: DataFrame) -> DataFrame:

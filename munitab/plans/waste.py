@@ -17,7 +17,7 @@ from munitab.functions.columns import classify_treatment, parse_locale_number, w
 from munitab.operators.delimited import (decoded_text, encoding_of, file_headers, file_records,
                                          has_bom)
 from munitab.operators.distribution import histogram
-from munitab.operators.tables import join_dimension, latest_per_key
+from munitab.operators.tables import join_dimension, latest_id_per_key
 from munitab.sources.landed import read_comunas, read_table
 
 # Columns of the published files, by header name.
@@ -38,9 +38,9 @@ def is_data_file(path_col: str = "file_path", mark: str = catalog.WASTE_FILE_MAR
 
 def selected_files(files: DataFrame) -> DataFrame:
     """file_id of the latest download of every data-file path."""
-    latest = latest_per_key(files.where(is_data_file()).select("file_id", "file_path", "downloaded_at"),
-                            ["file_path"], ["downloaded_at", "file_id"])
-    return latest.select(F.col("latest.file_id").alias("file_id"))
+    latest = latest_id_per_key(files.where(is_data_file()).select("file_id", "file_path", "downloaded_at"),
+                               ["file_path"], "downloaded_at", "file_id")
+    return latest.select("file_id")
 
 
 def selected_texts(files: DataFrame) -> DataFrame:
