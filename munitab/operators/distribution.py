@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munitab import catalog
+from munitab.session import checkpointing
 
 
 def _check_bins(bins: int) -> int:
@@ -56,7 +57,8 @@ def equal_width_breaks(df: DataFrame, col: str, bins: int = catalog.DEFAULT_BINS
     return _edges(spark, lo, hi, bins)
 
 
-def histogram(df: DataFrame, col: str, bins: int = catalog.DEFAULT_BINS) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = catalog.DEFAULT_BINS,
+              checkpoint_input: bool = True) -> DataFrame:
     """(bin, lower, upper, n): counts in right-closed equal-width bins.
 
     The lowest edge belongs to bin 1 and empty bins are listed with n = 0.
@@ -67,7 +69,13 @@ def histogram(df: DataFrame, col: str, bins: int = catalog.DEFAULT_BINS) -> Data
     """
     _check_bins(bins)
     spark = df.sparkSession
+    # The bounds and the counts both need the values: unless the input is a
+    # plain scan, store them once in the shared checkpoint folder rather than
+    # computing the input twice.
     values = _finite(df, col)
+    if checkpoint_input:
+        checkpointing(spark)
+        values = values.checkpoint()
     lo, hi, n = _bounds(values)
     if not n:
         return spark.createDataFrame([], _HIST_SCHEMA)

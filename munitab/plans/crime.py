@@ -66,10 +66,16 @@ def latest_fetch(status: DataFrame) -> DataFrame:
     return counts.join(best, unit).select(*unit, "page_id", "fetched_at", "n_fetches", "n_failed")
 
 
-def chosen_pages(pages: DataFrame, preset: str) -> DataFrame:
-    """Per (commune, year): the latest ok page of ``preset``, one copy, with html."""
+def chosen_pages(pages: DataFrame, preset: str, status: DataFrame | None = None) -> DataFrame:
+    """Per (commune, year): the latest ok page of ``preset``, one copy, with html.
+
+    ``status`` may be a stored fetch status of the preset's pages; without
+    it the status is computed from the bodies.
+    """
     of_preset = pages.where(F.col("preset") == F.lit(preset))
-    best = latest_id_per_key(fetch_status(of_preset).where(F.col("status") == F.lit(OK)),
+    if status is None:
+        status = fetch_status(of_preset)
+    best = latest_id_per_key(status.where(F.col("status") == F.lit(OK)),
                              ["cut_comuna", "anio"], "fetched_at", "page_id")
     ids = best.select("page_id")
     # Spread the chosen bodies over the full shuffle width before the Python
@@ -140,9 +146,9 @@ def page_headers(grids: DataFrame) -> DataFrame:
 
 def monthly_fact(pages: DataFrame, comunas: DataFrame,
                  preset: str = catalog.DEFAULT_PRESET,
-                 subtotals=catalog.SUBTOTAL_LABELS) -> DataFrame:
+                 subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None) -> DataFrame:
     """The tidy monthly crime fact, unsorted: one row per unit, month and offence."""
-    grids = page_grids(chosen_pages(pages, preset), keep=("page_id", "cut_comuna", "anio"))
+    grids = page_grids(chosen_pages(pages, preset, status), keep=("page_id", "cut_comuna", "anio"))
     long = unpivot_grid(grids)
     kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
     fact = kept.select(
@@ -174,9 +180,15 @@ def write_monthly_fact(pages: DataFrame, comunas: DataFrame, out_dir: str,
     Rows are sorted by commune and month within each file so that Parquet
     statistics let readers skip row groups by commune.
     """
+    spark = pages.sparkSession
     fact_path, rejected_path = f"{out_dir}/crime_monthly", f"{out_dir}/crime_rejected"
-    rejected_pages(pages, preset).write.mode("overwrite").parquet(rejected_path)
-    (monthly_fact(pages, comunas, preset)
+    status_path = f"{out_dir}/fetch_status"
+    # The status of every fetch is computed once, from the bodies, and stored;
+    # the rejects and the choice of pages both read the stored narrow table.
+    fetch_status(pages.where(F.col("preset") == F.lit(preset))).write.mode("overwrite").parquet(status_path)
+    status = spark.read.parquet(status_path)
+    status.where(F.col("status") != F.lit(OK)).write.mode("overwrite").parquet(rejected_path)
+    (monthly_fact(pages, comunas, preset, status=status)
      .sortWithinPartitions("cut_comuna", "fecha")
      .write.mode("overwrite").parquet(fact_path))
     return CrimeOutputs(fact_path, rejected_path)

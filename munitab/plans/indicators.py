@@ -125,7 +125,7 @@ def indicator_breaks(spark: SparkSession, tables_dir: str, bins: int = catalog.D
 
 
 def indicator_histogram(spark: SparkSession, tables_dir: str, bins: int = catalog.DEFAULT_BINS) -> DataFrame:
-    return histogram(_panel(spark, tables_dir), "value", bins)
+    return histogram(_panel(spark, tables_dir), "value", bins, checkpoint_input=False)
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -18,6 +18,7 @@ from munitab.operators.delimited import (decoded_text, encoding_of, file_headers
                                          has_bom)
 from munitab.operators.distribution import histogram
 from munitab.operators.tables import join_dimension, latest_id_per_key
+from munitab.session import shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
 # Columns of the published files, by header name.
@@ -44,9 +45,15 @@ def selected_files(files: DataFrame) -> DataFrame:
 
 
 def selected_texts(files: DataFrame) -> DataFrame:
-    """(file_id, file_path, text) of the files the load reads, decoded."""
+    """(file_id, file_path, text) of the files the load reads, decoded.
+
+    A file is one indivisible unit of record splitting (quoted fields may
+    hold line breaks), so the selected files are spread by id over the full
+    shuffle width to keep any task from parsing many of them in a row.
+    """
     chosen = files.join(selected_files(files), "file_id", "left_semi")
-    return chosen.select("file_id", "file_path", decoded_text("content").alias("text"))
+    return (chosen.select("file_id", "file_path", decoded_text("content").alias("text"))
+            .repartition(shuffle_partitions(files.sparkSession), "file_id"))
 
 
 def csv_rows(files: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointing(spark: SparkSession) -> None:
+    """Point reliable checkpoints (``DataFrame.checkpoint``) at the shared work root."""
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
