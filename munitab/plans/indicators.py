@@ -14,7 +14,7 @@ from munitab import catalog
 from munitab.functions.columns import decimal_comma_text, whole_number_key
 from munitab.functions.text import name_key
 from munitab.operators.distribution import equal_width_breaks, histogram
-from munitab.session import broadcast_if_small
+from munitab.session import broadcast_if_small, fresh_path
 from munitab.sources.landed import read_comunas, read_table
 
 
@@ -51,8 +51,9 @@ def write_decimal_comma_csv(df: DataFrame, path: str, partition_by: str | None =
     out = df.select(*[decimal_comma_text(f.name).alias(f.name)
                       if f.dataType.typeName() in ("double", "float") else F.col(f.name)
                       for f in df.schema.fields])
-    writer = out.write.mode("overwrite").option("sep", ";").option("header", True) \
-        .option("escape", '"').option("nullValue", "NA")
+    writer = (out.write.mode("overwrite").option("sep", ";").option("header", True)
+              .option("escape", '"').option("nullValue", "NA")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -128,6 +129,16 @@ def indicator_histogram(spark: SparkSession, tables_dir: str, bins: int = catalo
     return histogram(_panel(spark, tables_dir), "value", bins, checkpoint_input=False)
 
 
+def green_area_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the green-area panel as ';' CSV with decimal commas, one folder per
+    indicator, and return it as read back (values stay text, as written)."""
+    path = out_dir or fresh_path(spark, "green-areas")
+    write_decimal_comma_csv(green_area_panel(spark, tables_dir), path, partition_by="indicador")
+    back = (spark.read.option("sep", ";").option("header", True).option("nullValue", "NA")
+            .option("escape", '"').option("inferSchema", False).csv(path))
+    return back.select("indicador", "cut_comuna", "comuna", "año", "valor")
+
+
 # ------------------------------------------------------------------ reference SQL
 # Plain SQL statements of what the jobs return, over the landed tables as
 # views; tests run them in DuckDB and compare.

@@ -18,7 +18,7 @@ from munitab.operators.delimited import (decoded_text, encoding_of, file_headers
                                          has_bom)
 from munitab.operators.distribution import histogram
 from munitab.operators.tables import join_dimension, latest_id_per_key
-from munitab.session import shuffle_partitions
+from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
 # Columns of the published files, by header name.
@@ -175,6 +175,28 @@ def approx_waste_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("q")[2].alias("p99")))
 
 
+def write_fact_csv(fact: DataFrame, path: str) -> None:
+    """Comma CSV with a header; null as 'NA', quotes doubled; replaces earlier output."""
+    (fact.write.mode("overwrite").option("header", True).option("nullValue", "NA")
+     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written fact CSV back with inferred types ('NA' is null)."""
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("nullValue", "NA").option("quote", '"').option("escape", '"')
+            .option("multiLine", True).csv(path))
+
+
+def waste_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the waste fact as a comma CSV and return it as read back, types inferred."""
+    path = out_dir or fresh_path(spark, "waste-csv")
+    write_fact_csv(waste_treatment(spark, tables_dir), path)
+    return read_fact_csv(spark, path)
+
+
 # ------------------------------------------------------------------ reference SQL
 # Plain SQL of what a job returns, over the landed tables as views; tests run
 # it in DuckDB and compare.

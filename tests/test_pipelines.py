@@ -198,3 +198,36 @@ def test_dimension_issues(spark):
     assert issues == sorted([(5602, "duplicate_code"), (5602, "duplicate_code"), (None, "null_code"),
                              (7777, "null_name"), (1101, "not_nfc"), (1102, "untrimmed_name")],
                             key=str)
+
+
+def test_dimension_csv_declared_types(spark):
+    root = tempfile.mkdtemp(prefix="dim-csv-")
+    path = os.path.join(root, "comunas.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # made-up dimension rows
+        f.write("cut_comuna;comuna;cut_region;region\n13402;Buin;13;Metropolitana\n"
+                "13106;Estación Central;13;Metropolitana\n5602;Algarrobo;5;Valparaíso\n")
+    from munitab.sources.landed import read_dimension_csv
+
+    df = read_dimension_csv(spark, path)
+    assert [f.dataType.typeName() for f in df.schema.fields] == ["long", "string", "integer", "string"]
+    assert sorted(tuple(r) for r in df.collect())[0] == (5602, "Algarrobo", 5, "Valparaíso")
+
+
+def test_csv_round_trips(spark, sf001):
+    fact = waste.waste_treatment(spark, sf001)
+    back = waste.waste_csv_export(spark, sf001)
+    assert back.schema["año"].dataType.typeName() == "integer"
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    assert sorted(map(key, back.collect())) == sorted(map(key, fact.collect()))
+
+    from munitab.functions.columns import parse_locale_number
+    from munitab.plans import indicators
+
+    panel = indicators.green_area_panel(spark, sf001)
+    exported = indicators.green_area_export(spark, sf001)
+    parsed = exported.select("indicador", F.col("cut_comuna").cast("bigint"), "comuna",
+                             F.col("año").cast("int"), parse_locale_number("valor").alias("valor"))
+    assert sorted(map(key, parsed.collect())) == sorted(map(key, panel.collect()))
