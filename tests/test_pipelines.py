@@ -231,3 +231,12 @@ def test_csv_round_trips(spark, sf001):
     parsed = exported.select("indicador", F.col("cut_comuna").cast("bigint"), "comuna",
                              F.col("año").cast("int"), parse_locale_number("valor").alias("valor"))
     assert sorted(map(key, parsed.collect())) == sorted(map(key, panel.collect()))
+
+
+def test_revisions_between_successive_pages(spark):
+    from munitab.plans import crime_reports
+
+    rows = crime_reports.revisions(_crime_pages(spark)).collect()
+    got = [(r.cut_comuna, r.anio, r.delitos, r.mes, r.prev_page_id, r.page_id, r.prev_cifra, r.cifra,
+            r.change) for r in rows]
+    assert got == [(5602, 2020, "Incivilidades", "Enero", 5, 6, "7", "9", "revised")]
