@@ -197,6 +197,20 @@ def waste_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_fact_csv(spark, path)
 
 
+def waste_commune_review(spark: SparkSession, tables_dir: str, comuna: str = "Centro Capital",
+                         year: int = 2015, csv_path: str | None = None) -> DataFrame:
+    """Waste records of one commune (exact name) in one year, from the written CSV.
+
+    Without ``csv_path`` the fact is built and written first.  The year comes
+    back numeric from type inference, as a reader of the CSV sees it.
+    """
+    path = csv_path or fresh_path(spark, "waste-csv")
+    if csv_path is None:
+        write_fact_csv(waste_treatment(spark, tables_dir), path)
+    back = read_fact_csv(spark, path)
+    return back.where((F.col("comuna") == F.lit(comuna)) & (F.col("año") == F.lit(year)))
+
+
 # ------------------------------------------------------------------ reference SQL
 # Plain SQL of what a job returns, over the landed tables as views; tests run
 # it in DuckDB and compare.
