@@ -59,3 +59,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, sized by the operator of the cluster for its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy per-row step at least one task per core.
+
+    When the input has fewer partitions than the cluster has cores (a small
+    table in one Parquet row group), spread its rows round-robin; a large
+    input already has more splits than cores and is left as it is, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
