@@ -18,7 +18,7 @@ PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # First number of a text written with ',' as decimal mark and '.' as grouping.
 LOCALE_NUMBER = r"-?(?:\d[\d.]*(?:,\d*)?|,\d+)(?:[eE][+-]?\d+)?"
 # Saved file name of a download link: what follows the first 'download/'.
-DOWNLOAD_NAME = r"download/(.*\..*)$"
+DOWNLOAD_NAME = r"(?s)download/(.*\..*)\z"
 # Leading and trailing white space, no-break space included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 

@@ -51,9 +51,10 @@ def test_classify_treatment(spark):
 
 def test_download_file_name(spark):
     values = ["http://h/download/a/download/b.csv", "http://h/resource/x", "http://h/download/noext",
-              "http://h/download/f.csv?version=2", "http://h/Download/F.csv", None]
+              "http://h/download/f.csv?version=2", "http://h/Download/F.csv", None,
+              "http://h/download/f.csv\n", "http://h/download/a\nb.csv"]
     assert _one(spark, download_file_name, values) == [
-        "a/download/b.csv", None, None, "f.csv?version=2", None, None]
+        "a/download/b.csv", None, None, "f.csv?version=2", None, None, "f.csv\n", "a\nb.csv"]
 
 
 @pytest.mark.parametrize("value,text", [(1.5, "1,5"), (12.0, "12"), (1e7, "10000000"),
