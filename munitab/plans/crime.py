@@ -176,7 +176,9 @@ class CrimeOutputs:
 
 def write_monthly_fact(pages: DataFrame, comunas: DataFrame, out_dir: str,
                        preset: str = catalog.DEFAULT_PRESET) -> CrimeOutputs:
-    """Write the fact and the rejected pages as Parquet, replacing earlier output.
+    """Write fetch status, rejected pages and the fact as Parquet in overwrite mode.
+
+    Jobs pass a folder made in the same run, so nothing older is removed.
 
     Rows are sorted by commune and month within each file so that Parquet
     statistics let readers skip row groups by commune.
@@ -208,9 +210,9 @@ def order_fact(fact: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def crime_monthly(spark: SparkSession, tables_dir: str,
-                  preset: str = catalog.DEFAULT_PRESET, out_dir: str | None = None) -> DataFrame:
+                  preset: str = catalog.DEFAULT_PRESET, out_root: str | None = None) -> DataFrame:
     """Build, write and read back the monthly crime fact, ordered."""
-    out_dir = out_dir or fresh_path(spark, "crime")
+    out_dir = fresh_path(spark, "crime", out_root)
     pages = read_table(spark, tables_dir, "crime_pages")
     outputs = write_monthly_fact(pages, read_comunas(spark, tables_dir), out_dir, preset)
     return order_fact(read_fact(spark, outputs.fact_path))
@@ -224,9 +226,9 @@ def crime_latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_fetch(fetch_status(read_table(spark, tables_dir, "crime_pages")))
 
 
-def crime_raw_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def crime_raw_archive(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Archive every distinct fetch, failures included, gzip Parquet by year."""
-    path = out_dir or fresh_path(spark, "crime-archive")
+    path = fresh_path(spark, "crime-archive", out_root)
     pages = read_table(spark, tables_dir, "crime_pages")
     (pages.distinct()
      .sortWithinPartitions("anio")

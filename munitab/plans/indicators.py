@@ -129,10 +129,10 @@ def indicator_histogram(spark: SparkSession, tables_dir: str, bins: int = catalo
     return histogram(_panel(spark, tables_dir), "value", bins, checkpoint_input=False)
 
 
-def green_area_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def green_area_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the green-area panel as ';' CSV with decimal commas, one folder per
     indicator, and return it as read back (values stay text, as written)."""
-    path = out_dir or fresh_path(spark, "green-areas")
+    path = fresh_path(spark, "green-areas", out_root)
     write_decimal_comma_csv(green_area_panel(spark, tables_dir), path, partition_by="indicador")
     back = (spark.read.option("sep", ";").option("header", True).option("nullValue", "NA")
             .option("escape", '"').option("inferSchema", False).csv(path))

@@ -190,9 +190,9 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def waste_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def waste_csv_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the waste fact as a comma CSV and return it as read back, types inferred."""
-    path = out_dir or fresh_path(spark, "waste-csv")
+    path = fresh_path(spark, "waste-csv", out_root)
     write_fact_csv(waste_treatment(spark, tables_dir), path)
     return read_fact_csv(spark, path)
 

@@ -40,9 +40,15 @@ def checkpointing(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared work root."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A new, unused folder name below ``root`` (default: the shared work root).
+
+    Jobs write their outputs only into such folders, created in the same run,
+    so writing with overwrite semantics never removes anything that existed
+    before the run.
+    """
+    base = (root or work_root(spark)).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
