@@ -7,7 +7,7 @@ import os
 import pytest
 
 from munitab.functions.markup import first_table_grid, link_hrefs
-from tests import html_reference
+from tests import stdlib_html
 
 # A made-up portal response for the tests.
 PAGE = """<table>
@@ -32,7 +32,7 @@ def test_grid_cases(name):
     html, n_rows = CASES[name]
     grid = first_table_grid(html)
     assert len(grid) == n_rows
-    assert grid == html_reference.first_table_grid(html)
+    assert grid == stdlib_html.first_table_grid(html)
 
 
 def test_grid_values():
@@ -59,7 +59,7 @@ def test_links():
     html = ('<a href="/x?a=1&amp;b=2">x</a><!-- <a href="c"> --><A HREF=y>y</A><a>none</a>'
             '<a href>empty</a><script>"<a href=z>"</script><a name="n" href=" sp ">s</a>')
     assert link_hrefs(html) == ["/x?a=1&b=2", "y", "", " sp "]
-    assert link_hrefs(html) == html_reference.link_hrefs(html)
+    assert link_hrefs(html) == stdlib_html.link_hrefs(html)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf001"])
@@ -70,8 +70,8 @@ def test_every_landed_page_matches_standard_parser(request, tables):
     crime = duckdb.sql(f"SELECT html FROM '{os.path.join(d, 'crime_pages.parquet')}'"
                        " WHERE html IS NOT NULL").fetchall()
     for (h,) in crime:
-        assert first_table_grid(h) == html_reference.first_table_grid(h)
+        assert first_table_grid(h) == stdlib_html.first_table_grid(h)
     portal = duckdb.sql(f"SELECT html FROM '{os.path.join(d, 'portal_pages.parquet')}'"
                         " WHERE html IS NOT NULL").fetchall()
     for (h,) in portal:
-        assert link_hrefs(h) == html_reference.link_hrefs(h)
+        assert link_hrefs(h) == stdlib_html.link_hrefs(h)
