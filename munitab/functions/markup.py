@@ -109,6 +109,9 @@ def _first_table_rows(html: str) -> list[list[tuple[str, int, int, bool]]]:
             else:
                 colspan = rowspan = 1
             is_th = name == "th"
+            if _SELF_CLOSING.search(attrs):
+                row.append(("", colspan, rowspan, is_th))
+                cell = None
     if cell is not None:
         row.append((_cell_text(cell), colspan, rowspan, is_th))
     if row is not None:
@@ -116,6 +119,127 @@ def _first_table_rows(html: str) -> list[list[tuple[str, int, int, bool]]]:
     return rows
 
 
+# A page is "clean" when nothing in it can hide or fake table markup: no
+# comments, raw-text elements, or quoted attribute values holding '<' or '>'.
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\1\s*>",
+                     re.S | re.I)
+_UNCLEAN = re.compile(r"<!--|<!\[|--!>|<(?:script|style|xmp|plaintext)\b"
+                      r"|<(title|textarea)\b[^>]*>[^<]*<(?!/\1)"
+                      r"|=\s*\"[^\"]*[<>]|=\s*'[^']*[<>]", re.I)
+_TABLE_OPEN = re.compile(r"<table(?=[\s/>])", re.I)
+_TABLE_CLOSE = re.compile(r"</table\s*>", re.I)
+_ROW_SPLIT = re.compile(r"<tr(?=[\s/>])[^>]*>", re.I)
+_CELL = re.compile(r"<(t[dh])(?=[\s/>])([^>]*)>(.*?)(?=<t[dh](?=[\s/>])|\Z)", re.S | re.I)
+_CELL_END = re.compile(r"</t[dhr]\s*>", re.I)
+_CELL_CLOSERS = ("td", "th", "tr")
+_SELF_CLOSING = re.compile(r"(?:^|[\s\"'])/\s*$")
+_STRAY_CELL = re.compile(r"</tr\s*>.*<t[dh](?=[\s/>])", re.S | re.I)
+
+
+def _clean_table_rows(html: str):
+    """Rows of the first table of a clean page, or None when the page needs the
+    full scanner (markup that could be hidden, nested tables, stray cells).
+
+    Closed comments and whole script or style elements are removed first, in
+    one left-to-right pass; anything else that could hide or fake markup
+    (unclosed ones included) sends the page to the full scanner.
+    """
+    if "<!--" in html or "<s" in html or "<S" in html:
+        html = _HIDDEN.sub("", html)
+    if _UNCLEAN.search(html):
+        return None
+    start = _TABLE_OPEN.search(html)
+    if start is None:
+        return []
+    close = _TABLE_CLOSE.search(html, start.end())
+    end = close.start() if close else len(html)
+    if _TABLE_OPEN.search(html, start.end(), end):
+        return None
+    chunks = _ROW_SPLIT.split(html[start.end():end])
+    if _CELL.search(chunks[0]):
+        return None
+    rows = []
+    for chunk in chunks[1:]:
+        if _STRAY_CELL.search(chunk):
+            return None
+        row = []
+        for tag, attrs, content in _CELL.findall(chunk):
+            colspan = rowspan = 1
+            if attrs:
+                if _SELF_CLOSING.search(attrs):
+                    content = ""
+                if "span" in attrs.lower():
+                    a = _attrs(attrs)
+                    colspan, rowspan = _span(a, "colspan"), _span(a, "rowspan")
+            cut = content.find("</")
+            if cut >= 0 and content[cut + 2:cut + 4].lower() in _CELL_CLOSERS:
+                content = content[:cut]
+            elif cut >= 0:
+                content = _CELL_END.split(content, 1)[0]
+            if "<" in content:
+                content = _INNER_TAG.sub("", content)
+            if "&" in content:
+                content = unescape(content)
+            row.append((content.strip(), colspan, rowspan, tag[1] in "hH"))
+        rows.append(row)
+    return rows
+
+
+# A page is "clean" when nothing in it can hide or fake table markup: no
+# comments, raw-text elements, or quoted attribute values holding '<' or '>'.
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\1\s*>",
+                     re.S | re.I)
+_UNCLEAN = re.compile(r"<!--|<!\[|--!>|<(?:script|style|xmp|plaintext)\b"
+                      r"|<(title|textarea)\b[^>]*>[^<]*<(?!/\1)"
+                      r"|=\s*\"[^\"]*[<>]|=\s*'[^']*[<>]", re.I)
+_TABLE_OPEN = re.compile(r"<table(?=[\s/>])", re.I)
+_TABLE_CLOSE = re.compile(r"</table\s*>", re.I)
+_ROW_SPLIT = re.compile(r"<tr(?=[\s/>])[^>]*>", re.I)
+_CELL = re.compile(r"<(t[dh])(?=[\s/>])([^>]*)>(.*?)(?=<t[dh](?=[\s/>])|\Z)", re.S | re.I)
+_CELL_END = re.compile(r"</t[dhr]\s*>", re.I)
+_CELL_CLOSERS = ("td", "th", "tr")
+_SELF_CLOSING = re.compile(r"(?:^|[\s\"'])/\s*$")
+_STRAY_CELL = re.compile(r"</tr\s*>.*<t[dh](?=[\s/>])", re.S | re.I)
+
+
+def _clean_table_rows(html: str):
+    """Rows of the first table of a clean page, or None when the page needs the
+    full scanner (markup that could be hidden, nested tables, stray cells).
+
+    Closed comments and whole script or style elements are removed first, in
+    one left-to-right pass; anything else that could hide or fake markup
+    (unclosed ones included) sends the page to the full scanner.
+    """
+    if "<!--" in html or "<s" in html or "<S" in html:
+        html = _HIDDEN.sub("", html)
+    if _UNCLEAN.search(html):
+        return None
+    start = _TABLE_OPEN.search(html)
+    if start is None:
+        return []
+    close = _TABLE_CLOSE.search(html, start.end())
+    end = close.start() if close else len(html)
+    if _TABLE_OPEN.search(html, start.end(), end):
+        return None
+    chunks = _ROW_SPLIT.split(html[start.end():end])
+    if _CELL.search(chunks[0]):
+        return None
+    rows = []
+    for chunk in chunks[1:]:
+        if _STRAY_CELL.search(chunk):
+            return None
+        row = []
+        for tag, attrs, content in _CELL.findall(chunk):
+            content = "" if _SELF_CLOSING.search(attrs) else _CELL_END.split(content, 1)[0]
+            colspan = rowspan = 1
+            if "span" in attrs.lower():
+                a = _attrs(attrs)
+                colspan, rowspan = _span(a, "colspan"), _span(a, "rowspan")
+            row.append((_cell_text([content]), colspan, rowspan, tag.lower() == "th"))
+        rows.append(row)
+    return rows
+
+
 def _layout(rows: list[list[tuple[str, int, int, bool]]]) -> list[list[str | None]]:
     """Place cells on a grid: colspan fills positions, rowspan repeats downwards."""
     grid: list[list[str | None]] = []
@@ -153,7 +277,9 @@ def first_table_grid(html: str | None) -> list[list[str | None]]:
     """
     if not html:
         return []
-    rows = _first_table_rows(html)
+    rows = _clean_table_rows(html)
+    if rows is None:
+        rows = _first_table_rows(html)
     if not rows:
         return []
     grid = _layout(rows)

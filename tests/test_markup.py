@@ -75,3 +75,22 @@ def test_every_landed_page_matches_standard_parser(request, tables):
                         " WHERE html IS NOT NULL").fetchall()
     for (h,) in portal:
         assert link_hrefs(h) == stdlib_html.link_hrefs(h)
+
+
+@pytest.mark.parametrize("html", [
+    "<!-- <table><tr><td>no</td></tr></table> --><table><tr><td>y<!-- x --></td></tr></table>",
+    '<script>"<!--"</script><table><tr><td>a</td></tr></table><!-- -->',
+    "<!-- <script> --><table><tr><td>b</td></tr></table><script>x</script>",
+    '<SCRIPT type="a>b">"<table>"</script><table><tr><td>c</td></tr></table>',
+    "<script>open <table><tr><td>no</td></tr></table>",
+    "<!-- open <table><tr><td>no</td></tr></table>",
+    '<p title="<td>">x</p><table><tr><td>z</td></tr></table>',
+    "<title>a<b</title><table><tr><td>x</td></tr></table>",
+    "<table><tr><td rowspan=2/>a<td>b<tr><td>c</table>",
+    '<table><tr><td/>z<td class="a"/>q</td></tr>',
+    "<table><tr><td>a</tbody>b</td></tr></table>",
+    "<table><tr><td>a</td></tr> junk <td>b</td></table>",
+    "<table><td>x</td><tr><td>y</td></tr></table>",
+])
+def test_clean_and_full_scanners_agree_with_standard_parser(html):
+    assert first_table_grid(html) == stdlib_html.first_table_grid(html)
