@@ -95,6 +95,22 @@ def geography_by_name(names: DataFrame, comunas: DataFrame) -> DataFrame:
             .select("municipality", "cut_comuna", "comuna", "cut_region", "region"))
 
 
+def current_values(panel: DataFrame) -> DataFrame:
+    """The panel with each cell at its latest retrieval.
+
+    A cell is (variable_id, code, year); its value is the one retrieved last
+    (the greatest value among rows of that instant, nulls losing), chosen by
+    one map-side combined aggregate per cell.
+    """
+    v = F.col("value")
+    last_key = F.struct(F.col("retrieved_at"), v.isNotNull().alias("present"), v.alias("value"),
+                        F.col("municipality"))
+    cells = panel.groupBy("variable_id", "code", "year").agg(F.max(last_key).alias("last"))
+    return cells.select("variable_id", "code", F.col("last.municipality").alias("municipality"),
+                        "year", F.col("last.value").alias("value"),
+                        F.col("last.retrieved_at").alias("retrieved_at"))
+
+
 # ------------------------------------------------------------------ jobs
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +137,10 @@ def join_geography_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography_by_name(names, read_comunas(spark, tables_dir))
 
 
+def indicator_current_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_values(_panel(spark, tables_dir))
+
+
 def indicator_breaks(spark: SparkSession, tables_dir: str, bins: int = catalog.DEFAULT_BINS) -> DataFrame:
     return equal_width_breaks(_panel(spark, tables_dir), "value", bins)
 
@@ -215,3 +235,12 @@ FROM n LEFT JOIN d
   ON lower(regexp_replace(nfc_normalize(n.municipality), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
    = lower(regexp_replace(nfc_normalize(d.comuna), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
 """
+
+CURRENT_VALUES_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY variable_id, code, year
+                               ORDER BY retrieved_at DESC, value IS NULL, value DESC,
+                                        municipality DESC NULLS LAST) AS rn
+  FROM indicator_values)
+SELECT variable_id, code, municipality, year, value, retrieved_at FROM r WHERE rn = 1
+"""

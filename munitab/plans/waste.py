@@ -175,6 +175,27 @@ def approx_waste_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("q")[2].alias("p99")))
 
 
+def recovery_by_commune(fact: DataFrame) -> DataFrame:
+    """Per commune and year: records, tonnes, recovered tonnes and recovery share.
+
+    Tonnes sum the non-null record tonnages (negative corrections included);
+    the share is recovered over total tonnes, null when the total is zero.
+    """
+    tonnes = F.col("toneladas")
+    recovered = F.when(F.col("tipo_tratamiento") == F.lit(catalog.RECOVERY), tonnes)
+    out = (fact.groupBy("cut_comuna", "comuna", "cut_region", "año")
+           .agg(F.count(F.lit(1)).alias("n_records"),
+                F.sum(tonnes).alias("toneladas"),
+                F.coalesce(F.sum(recovered), F.when(F.sum(tonnes).isNotNull(), F.lit(0.0)))
+                .alias("toneladas_valorizadas")))
+    share = F.when(F.col("toneladas") != 0, F.col("toneladas_valorizadas") / F.col("toneladas"))
+    return out.withColumn("tasa_valorizacion", share)
+
+
+def waste_recovery_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recovery_by_commune(waste_treatment(spark, tables_dir))
+
+
 def write_fact_csv(fact: DataFrame, path: str) -> None:
     """Comma CSV with a header; null as 'NA', quotes doubled; replaces earlier output."""
     (fact.write.mode("overwrite").option("header", True).option("nullValue", "NA")

@@ -240,3 +240,14 @@ def test_revisions_between_successive_pages(spark):
     got = [(r.cut_comuna, r.anio, r.delitos, r.mes, r.prev_page_id, r.page_id, r.prev_cifra, r.cifra,
             r.change) for r in rows]
     assert got == [(5602, 2020, "Incivilidades", "Enero", 5, 6, "7", "9", "revised")]
+
+
+def test_recovery_by_commune_adds_up(spark, sf001):
+    fact = waste.waste_treatment(spark, sf001)
+    rates = waste.recovery_by_commune(fact)
+    totals = rates.agg(F.sum("n_records"), F.sum("toneladas"), F.sum("toneladas_valorizadas")).first()
+    want = fact.agg(F.count(F.lit(1)), F.sum("toneladas"),
+                    F.sum(F.when(F.col("tipo_tratamiento") == "Valorización", F.col("toneladas")))).first()
+    assert totals[0] == want[0]
+    assert abs(totals[1] - want[1]) < 1e-6 * abs(want[1])
+    assert abs(totals[2] - want[2]) < 1e-6 * abs(want[2])

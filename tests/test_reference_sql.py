@@ -16,6 +16,7 @@ CASES = {
     "panel_select": (indicators.indicator_panel_select, indicators.PANEL_SELECT_SQL),
     "green_area_panel": (indicators.green_area_panel, indicators.GREEN_AREA_PANEL_SQL),
     "cell_revisions": (indicators.green_area_revisions, indicators.CELL_REVISIONS_SQL),
+    "current_values": (indicators.indicator_current_values, indicators.CURRENT_VALUES_SQL),
     "breaks": (indicators.indicator_breaks, indicators.BREAKS_SQL),
     "histogram": (indicators.indicator_histogram, indicators.HISTOGRAM_SQL),
     "name_match": (indicators.join_geography_by_name, indicators.NAME_MATCH_SQL),
