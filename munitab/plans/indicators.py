@@ -32,11 +32,13 @@ def green_areas(panel: DataFrame, indicators=catalog.GREEN_AREA_INDICATORS,
                 years=catalog.GREEN_AREA_YEARS) -> DataFrame:
     """(indicador, cut_comuna, comuna, año, valor): the green-area panel.
 
-    ``indicador`` is the short name of the indicator; the commune code is
-    read as a whole number.
+    One row per indicator, commune code and year, at the cell's latest
+    retrieval (values unadjusted).  ``indicador`` is the short name of the
+    indicator; the commune code is read as a whole number.  The indicator
+    and year filters run before the per-cell choice, so they reach the scan.
     """
     names = F.create_map(*[x for k, v in indicators.items() for x in (F.lit(k), F.lit(v))])
-    rows = select_panel(panel, tuple(indicators), years)
+    rows = current_values(select_panel(panel, tuple(indicators), years))
     return rows.select(
         F.element_at(names, F.col("variable_id")).alias("indicador"),
         whole_number_key("code").alias("cut_comuna"),
@@ -170,9 +172,13 @@ WHERE variable_id IN (4037, 4039, 512) AND year BETWEEN 2019 AND 2022
 """
 
 GREEN_AREA_PANEL_SQL = r"""
-WITH p AS (
-  SELECT *, TRY_CAST(trim(code) AS DOUBLE) AS x FROM indicator_values
-  WHERE variable_id IN (4037, 4039, 512) AND year BETWEEN 2019 AND 2022)
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY variable_id, code, year
+                               ORDER BY retrieved_at DESC, value IS NULL, value DESC,
+                                        municipality DESC NULLS LAST) AS rn
+  FROM indicator_values
+  WHERE variable_id IN (4037, 4039, 512) AND year BETWEEN 2019 AND 2022),
+p AS (SELECT *, TRY_CAST(trim(code) AS DOUBLE) AS x FROM r WHERE rn = 1)
 SELECT CASE variable_id WHEN 4037 THEN 'plazas' WHEN 4039 THEN 'parques' ELSE 'mantenida' END
          AS indicador,
        CASE WHEN regexp_full_match(trim(code), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
