@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and task-side code shipping."""
+"""Session-level helpers: the shared work folder, checkpoints, broadcasts, task spread."""
 
 from __future__ import annotations
 
@@ -22,22 +22,23 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="munitab-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    checkpointing(spark, root)
     return root
 
 
-def checkpointing(spark: SparkSession) -> None:
+def checkpointing(spark: SparkSession, root: str | None = None) -> None:
     """Point reliable checkpoints (``DataFrame.checkpoint``) at the shared work root."""
-    root = work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    root = root or work_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
 
 
 def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -75,7 +76,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     input already has more splits than cores and is left as it is, so no
     shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", "0") or 0) or \
+        spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
