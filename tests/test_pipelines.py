@@ -251,3 +251,48 @@ def test_recovery_by_commune_adds_up(spark, sf001):
     assert totals[0] == want[0]
     assert abs(totals[1] - want[1]) < 1e-6 * abs(want[1])
     assert abs(totals[2] - want[2]) < 1e-6 * abs(want[2])
+
+
+def test_crime_table_jobs_on_made_up_pages(spark):
+    from munitab.functions.markup import first_table_grid
+
+    comunas, pages = _comunas(spark), _crime_pages(spark)
+    d = _tables(spark, comunas=comunas, crime_pages=pages)
+    rows = pages.dropDuplicates(["page_id"]).collect()
+    ok = {r.page_id: r for r in rows if r.html and "<table" in r.html.lower()}
+
+    grids = {pid: first_table_grid(r.html) for pid, r in ok.items()}
+    table = sorted((r.page_id, r.row_no, tuple(r.cells)) for r in crime.html_first_table(spark, d).collect())
+    assert table == sorted((pid, i + 1, tuple(row)) for pid, g in grids.items() for i, row in enumerate(g))
+
+    long = crime.unpivot_months(spark, d).collect()
+    assert len(long) == sum((len(g) - 2) * (len(g[0]) - 1) for g in grids.values())
+    assert {(r.page_id, r.delitos, r.mes, r.cifra) for r in long if r.page_id == 8} >= {
+        (8, "Robo frustrado", "Enero", "0")}
+
+    headers = {r.page_id: r for r in crime.crime_page_headers(spark, d).collect()}
+    assert set(headers) == set(ok)
+    assert all(h.n_columns == 3 and h.n_data_rows == 3 and not h.months_ok for h in headers.values())
+    assert headers[1].header == ["Enero", "Febrero"]
+
+    profile = {(r.preset, r.delitos): (r.n_pages, r.n_rows, r.first_year, r.last_year)
+               for r in crime.crime_offence_profile(spark, d).collect()}
+    assert profile[("incivilidades y robos", "Hurtos")] == (4, 4, 2020, 2020)
+    assert profile[("robos", "Robo frustrado")] == (1, 1, 2020, 2020)
+
+    unmatched = [(r.cut_comuna, r.n_pages, r.first_year, r.last_year)
+                 for r in crime.crime_unmatched_communes(spark, d).collect()]
+    assert unmatched == [(99999, 1, 2020, 2020)]
+
+    region = {(r.cut_region, r.fecha.isoformat(), r.delito): (r.total, r.n_communes)
+              for r in crime.region_crime_monthly(spark, d).collect()}
+    # commune 5602 is listed twice in region 5, so its rows count twice
+    assert region[(5, "2020-01-01", "Riña pública")] == (18.0, 1)
+    assert region[(13, "2020-02-01", "Hurtos")] == (None, 1)
+
+    archive = sorted((r.page_id, r.anio, r.html) for r in crime.crime_raw_archive(spark, d).collect())
+    assert archive == sorted((r.page_id, r.anio, r.html) for r in rows)
+
+    review = crime.crime_commune_review(spark, d, comuna="Estación Central").collect()
+    assert len(review) == 4 and {r.cut_comuna for r in review} == {13106}
+    assert crime.crime_commune_review(spark, d, comuna="estación central").count() == 0
