@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab import catalog
-from munitab.functions.columns import cast_numeric_lenient, month_start_date
+from munitab.functions.columns import cast_numeric_lenient, month_start_date, parse_locale_number
 from munitab.operators.markup import grid_rows, has_table, page_grids
 from munitab.operators.tables import join_dimension, latest_id_per_key, sort_nulls_last
 from munitab.session import fresh_path, shuffle_partitions, spread_for_cpu
@@ -147,8 +147,13 @@ def page_headers(grids: DataFrame) -> DataFrame:
 
 def monthly_fact(pages: DataFrame, comunas: DataFrame,
                  preset: str = catalog.DEFAULT_PRESET,
-                 subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None) -> DataFrame:
-    """The tidy monthly crime fact, unsorted: one row per unit, month and offence."""
+                 subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None,
+                 grouped_counts: bool = False) -> DataFrame:
+    """The tidy monthly crime fact, unsorted: one row per unit, month and offence.
+
+    Counts are read as plain numbers ('1.234' is 1.234).  ``grouped_counts``
+    reads them with '.' as thousands grouping instead ('1.234' is 1234).
+    """
     grids = page_grids(chosen_pages(pages, preset, status), keep=("page_id", "cut_comuna", "anio"))
     long = unpivot_grid(grids)
     kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
@@ -156,7 +161,8 @@ def monthly_fact(pages: DataFrame, comunas: DataFrame,
         month_start_date("anio", "mes").alias("fecha"),
         "cut_comuna",
         F.col("delitos").alias("delito"),
-        cast_numeric_lenient("cifra").alias("delito_n"),
+        (parse_locale_number("cifra") if grouped_counts else cast_numeric_lenient("cifra"))
+        .alias("delito_n"),
     )
     return join_dimension(fact, comunas.select("cut_comuna", "comuna", "cut_region", "region"),
                           how="left").select(*FACT_COLUMNS)

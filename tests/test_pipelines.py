@@ -296,3 +296,11 @@ def test_crime_table_jobs_on_made_up_pages(spark):
     review = crime.crime_commune_review(spark, d, comuna="Estación Central").collect()
     assert len(review) == 4 and {r.cut_comuna for r in review} == {13106}
     assert crime.crime_commune_review(spark, d, comuna="estación central").count() == 0
+
+
+def test_grouped_counts_option(spark):
+    page = PAGE.replace(">0<", ">1.234<")
+    pages = spark.createDataFrame([(1, 13106, 2020, "incivilidades y robos", T0, page)], CRIME_PAGES_SCHEMA)
+    plain = {r.delito_n for r in crime.monthly_fact(pages, _comunas(spark)).collect()}
+    grouped = {r.delito_n for r in crime.monthly_fact(pages, _comunas(spark), grouped_counts=True).collect()}
+    assert 1.234 in plain and 1234.0 in grouped
