@@ -92,3 +92,23 @@ def test_level_tables_sort_by_bytes(spark):
     got = sorted((r.column_name, r.level, r.code) for r in level_tables(df).collect())
     assert got == [("x", "a", 1), ("x", "b", 2), ("x", "é", 3),
                    ("y", "Z", 1), ("y", "a", 2), ("y", "Á", 3)]
+
+
+@pytest.mark.parametrize("job", ["latest_fetch", "html_first_table", "distinct_links", "level_tables"])
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    from munitab.plans import crime, crime_reports, portal
+    from tests.compare import rows_of_spark
+
+    jobs = {"latest_fetch": lambda: crime.crime_latest_fetch(spark, odd),
+            "html_first_table": lambda: crime.html_first_table(spark, odd),
+            "distinct_links": lambda: portal.distinct_links(spark, odd),
+            "level_tables": lambda: crime_reports.encode_categories(spark, odd)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of_spark(jobs[job]()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
