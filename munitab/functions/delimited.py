@@ -39,28 +39,28 @@ def split_header(text: str) -> list[str]:
     return []
 
 
-def records(text: str) -> Iterator[tuple[int, dict[str, str | None]]]:
-    """Yield (record_no, fields by header name) for every non-empty record.
+def records_by_name(text: str, names: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+    """Yield (record_no, values of ``names``) for every non-empty record.
 
-    record_no counts data records from 1.  A field missing from a short record
-    is null; extra fields beyond the header are dropped.  When a header name
-    repeats, the first column of that name wins.
+    Each name is looked up once in the file's own header (first column of
+    that name wins); a name the header lacks, or a field missing from a short
+    record, is null.  Values are trimmed; empty and 'NA' are null.
     """
     if text.startswith(BOM):
         text = text[1:]
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
-    header: list[str] | None = None
+    positions: list[int | None] | None = None
     n = 0
     for row in reader:
-        if header is None:
+        if positions is None:
             header = [name.strip() for name in row]
+            first = {}
+            for i, name in enumerate(header):
+                first.setdefault(name, i)
+            positions = [first.get(name) for name in names]
             continue
         if not row or (len(row) == 1 and row[0].strip() == ""):
             continue
         n += 1
-        fields: dict[str, str | None] = {}
-        for i, name in enumerate(header):
-            if name in fields:
-                continue
-            fields[name] = _clean(row[i]) if i < len(row) else None
-        yield n, fields
+        width = len(row)
+        yield n, [None if p is None or p >= width else _clean(row[p]) for p in positions]

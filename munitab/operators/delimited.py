@@ -2,7 +2,7 @@
 
 Spark decides each file's encoding (valid UTF-8, else Latin-1) and decodes
 it; Python's ``csv`` module then splits records inside the task that holds
-the file, via ``mapInArrow``.  Output rows carry fields keyed by the file's own
+the file, via ``mapInArrow``.  Output rows carry fields matched by the file's own
 header, so files with different column orders stack by name.
 """
 
@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from munitab.functions.delimited import records, split_header
+from munitab.functions.delimited import records_by_name, split_header
 
 _OUT_BATCH = 8192
-_FIELDS = pa.map_(pa.string(), pa.string())
 
 
 def is_utf8(content: Column | str) -> Column:
@@ -42,54 +41,65 @@ def decoded_text(content: Column | str) -> Column:
     return F.when(is_utf8(c), F.decode(c, "UTF-8")).otherwise(F.decode(c, "ISO-8859-1"))
 
 
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys: list = []
-    nos: list[int] = []
-    fields: list = []
-
-    def flush():
-        out = pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.string()), pa.array(nos, pa.int64()),
-             pa.array(fields, _FIELDS)],
-            names=["file_path", "record_no", "fields"])
-        keys.clear(), nos.clear(), fields.clear()
-        return out
-
-    for batch in batches:
-        paths = batch.column(0).to_pylist()
-        texts = batch.column(1).to_pylist()
-        for path, text in zip(paths, texts):
-            if text is None:
-                continue
-            for no, rec in records(text):
-                keys.append(path)
-                nos.append(no)
-                fields.append(list(rec.items()))
-                if len(keys) >= _OUT_BATCH:
-                    yield flush()
-    if keys:
-        yield flush()
-
-
-def file_records(files: DataFrame, key_col: str = "file_path", text_col: str = "text") -> DataFrame:
-    """(file_path, record_no, fields map<string,string>) for every record.
-
-    Fields are trimmed; empty and 'NA' are null.  Output batches are bounded,
-    so a large file streams out of its task in pieces.
+def _record_batches_for(names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list = []
+        nos: list[int] = []
+        cols: list[list] = [[] for _ in names]
+
+        def flush():
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), pa.array(nos, pa.int64()),
+                 *[pa.array(c, pa.string()) for c in cols]],
+                names=["file_path", "record_no", *names])
+            keys.clear(), nos.clear()
+            for c in cols:
+                c.clear()
+            return out
+
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            texts = batch.column(1).to_pylist()
+            for path, text in zip(paths, texts):
+                if text is None:
+                    continue
+                for no, values in records_by_name(text, names):
+                    keys.append(path)
+                    nos.append(no)
+                    for c, v in zip(cols, values):
+                        c.append(v)
+                    if len(keys) >= _OUT_BATCH:
+                        yield flush()
+        if keys:
+            yield flush()
+
+    return run
+
+
+def file_records(files: DataFrame, columns, key_col: str = "file_path",
+                 text_col: str = "text") -> DataFrame:
+    """(file_path, record_no, one text column per name in ``columns``) per record.
+
+    Fields are matched by each file's own header, so files with reordered or
+    extra columns stack by name; a column a file lacks is null.  Fields are
+    trimmed; empty and 'NA' are null.  Output batches are bounded, so a large
+    file streams out of its task in pieces.
     """
+    names = list(columns)
     schema = T.StructType([
         T.StructField("file_path", T.StringType()),
         T.StructField("record_no", T.LongType()),
-        T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
+        *[T.StructField(n, T.StringType()) for n in names],
     ])
-    return files.select(F.col(key_col).cast("string"), F.col(text_col)).mapInArrow(_record_batches, schema)
+    return (files.select(F.col(key_col).cast("string"), F.col(text_col))
+            .mapInArrow(_record_batches_for(names), schema))
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
         headers = [None if t is None else split_header(t) for t in texts]
-        counts = [None if t is None else sum(1 for _ in records(t)) for t in texts]
+        counts = [None if t is None else sum(1 for _ in records_by_name(t, [])) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(headers, pa.list_(pa.string())), pa.array(counts, pa.int64())],
             names=[batch.schema.names[0], "header", "n_records"])

@@ -58,9 +58,7 @@ def selected_texts(files: DataFrame) -> DataFrame:
 
 def csv_rows(files: DataFrame) -> DataFrame:
     """Every record of the selected files, all fields as text, stacked by name."""
-    recs = file_records(selected_texts(files))
-    return recs.select("file_path", "record_no",
-                       *[F.col("fields").getItem(c).alias(c) for c in WASTE_COLUMNS])
+    return file_records(selected_texts(files), WASTE_COLUMNS)
 
 
 def typed_records(rows: DataFrame) -> DataFrame:

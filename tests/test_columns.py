@@ -61,3 +61,17 @@ def test_download_file_name(spark):
                                         (0.0, "0"), (-3.25, "-3,25"), (None, None)])
 def test_decimal_comma_text(spark, value, text):
     assert _one(spark, decimal_comma_text, [value], "double") == [text]
+
+
+def test_records_by_name_reads_messy_csv():
+    from munitab.functions.delimited import records_by_name, split_header
+
+    # made-up file text: byte-order mark, CRLF, quoted ';' and line break, repeated column
+    text = ('\ufeffa;b;a;c\r\n1;"x;y";dup;NA\r\n\r\n2;"li\nne ""q""";; 3 \r\n;;\r\n4\r\n')
+    assert split_header(text) == ["a", "b", "a", "c"]
+    assert list(records_by_name(text, ["c", "a", "b", "missing"])) == [
+        (1, [None, "1", "x;y", None]),
+        (2, ["3", "2", 'li\nne "q"', None]),
+        (3, [None, None, None, None]),
+        (4, [None, "4", None, None]),
+    ]
