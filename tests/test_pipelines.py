@@ -304,3 +304,14 @@ def test_grouped_counts_option(spark):
     plain = {r.delito_n for r in crime.monthly_fact(pages, _comunas(spark)).collect()}
     grouped = {r.delito_n for r in crime.monthly_fact(pages, _comunas(spark), grouped_counts=True).collect()}
     assert 1.234 in plain and 1234.0 in grouped
+
+
+def test_request_manifest_over_the_dimension(spark, sf001):
+    rows = dimension.request_manifest(spark, sf001).collect()
+    codes = {r.cut_comuna for r in spark.read.parquet(os.path.join(sf001, "comunas.parquet"))
+             .where("cut_comuna IS NOT NULL").collect()}
+    assert {r.cut_comuna for r in rows} == codes and len(rows) == 14 * len(codes)
+    fixed = {r.body_length - len(str(r.anio)) - len(str(r.cut_comuna)) for r in rows}
+    assert len(fixed) == 1
+    assert all(r.body.startswith(f"medida=1&tipoVal=2&anio%5B%5D={r.anio}&") and
+               r.body.endswith(f"&comuna%5B%5D={r.cut_comuna}&seleccion=2&descarga=false") for r in rows)
