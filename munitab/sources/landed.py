@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMUNAS_SCHEMA = T.StructType([
@@ -98,3 +99,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     if local and os.path.isfile(path.removeprefix("file:")):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
+
+
+def read_download_folder(spark: SparkSession, folder: str, glob: str = "*",
+                         recursive: bool = True) -> DataFrame:
+    """Downloaded files of a folder in the shape of the ``waste_files`` table.
+
+    Spark's ``binaryFile`` source lists and reads the files whose name
+    matches ``glob`` (e.g. ``*gm-sinader*``); ``file_id`` is a 64-bit hash of
+    the path, ``downloaded_at`` the file's modification time.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", recursive).load(folder))
+    return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"),
+                        F.col("modificationTime").alias("downloaded_at"), "content")

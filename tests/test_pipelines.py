@@ -95,7 +95,7 @@ HEADER = "año;id_region;region;id_provincia;id_comuna;comuna;razon_social;id_vu
 
 def _waste_files(spark):
     # made-up downloads: BOM UTF-8, Latin-1 with reordered and extra columns, decoys
-    utf8 = ("﻿" + HEADER + "\r\n"
+    utf8 = ("\ufeff" + HEADER + "\r\n"
             '2015;13;RM;134;13402;Buin;"Empresa; S.A.";VU-1;x;y;z;Compostaje;1.234,5\r\n'
             '2015;13;RM;134;05602;Algarrobo;"Linea\nquebrada";VU-2;x;y;z;RECICLAJE;12,75\r\n'
             "NA;13;RM;134;abc;X;r;VU-3;x;y;z;Reciclaje;s/i\r\n"
@@ -315,3 +315,26 @@ def test_request_manifest_over_the_dimension(spark, sf001):
     assert len(fixed) == 1
     assert all(r.body.startswith(f"medida=1&tipoVal=2&anio%5B%5D={r.anio}&") and
                r.body.endswith(f"&comuna%5B%5D={r.cut_comuna}&seleccion=2&descarga=false") for r in rows)
+
+
+def test_waste_fact_from_a_download_folder(spark):
+    from munitab.sources.landed import read_download_folder
+
+    folder = tempfile.mkdtemp(prefix="downloads-")
+    # made-up downloads: one UTF-8 file with a byte-order mark, one Latin-1 file with reordered
+    # columns, and a file the load must skip
+    with open(os.path.join(folder, "gm-sinader-2015.csv"), "wb") as f:
+        f.write(("\ufeff" + HEADER + "\n2015;13;RM;134;13402;Buin;r;VU-1;x;y;z;Compostaje;1.234,5\n")
+                .encode("utf-8"))
+    with open(os.path.join(folder, "gm-sinader-2016.csv"), "wb") as f:
+        f.write("id_comuna;cantidad_toneladas;tratamiento_nivel_3;año\n05602;12,5;Relleno;2016\n"
+                .encode("latin-1"))
+    with open(os.path.join(folder, "otro.csv"), "wb") as f:
+        f.write(b"id_comuna;cantidad_toneladas\n13402;1\n")
+    files = read_download_folder(spark, folder, "*gm-sinader*.csv")
+    assert files.count() == 2
+    fact = sorted((r["año"], r.cut_comuna, r.tratamiento, r.toneladas, r.comuna)
+                  for r in waste.treatment_fact(waste.csv_rows(files), _comunas(spark)).collect())
+    assert fact == [(2015, 13402, "Compostaje", 1234.5, "Buin"),
+                    (2016, 5602, "Relleno", 12.5, "Algarrobo"),
+                    (2016, 5602, "Relleno", 12.5, "Algarrobo bis")]
