@@ -87,7 +87,7 @@ def first_seen_links(followed: DataFrame) -> DataFrame:
     first = (followed.groupBy("file_url")
              .agg(F.min(F.struct("index_page_id", "link_no", "file_no")).alias("pos")))
     ranked = global_row_number(first, [F.col("pos"), F.col("file_url")], "first_seen")
-    return ranked.select("file_url", "first_seen")
+    return ranked.select("file_url", F.col("first_seen").cast("int").alias("first_seen"))
 
 
 def manifest(followed: DataFrame, folder: str = catalog.DOWNLOAD_FOLDER) -> DataFrame:
