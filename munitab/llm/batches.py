@@ -33,3 +33,21 @@ def text_slices(batches: Iterator[pa.RecordBatch], id_col: str = "doc_id",
             size += n
     if ids:
         yield ids, texts
+
+
+def by_group(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by it; a group may span batches."""
+    kept: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+        at = 0
+        for i in range(1, len(values) + 1):
+            if i == len(values) or values[i] != values[at]:
+                if kept and values[at] != last:
+                    yield pa.Table.from_batches(kept)
+                    kept = []
+                kept.append(batch.slice(at, i - at))
+                last, at = values[at], i
+    if kept:
+        yield pa.Table.from_batches(kept)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munitab.llm.batches import text_slices
+from munitab.llm.batches import by_group, text_slices
 from munitab.llm.components import connected_components
 from munitab.session import checkpointing
 
@@ -181,28 +181,10 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(_similar, "a bigint, b bigint"))
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key, from batches sorted by it; a group may span batches."""
-    kept: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        values = list(zip(*(batch.column(k).to_pylist() for k in keys)))
-        at = 0
-        for i in range(1, len(values) + 1):
-            if i == len(values) or values[i] != values[at]:
-                if kept and values[at] != last:
-                    yield pa.Table.from_batches(kept)
-                    kept = []
-                kept.append(batch.slice(at, i - at))
-                last, at = values[at], i
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, component, slot): members of a bucket and the parts of other components
     in the same bucket that hold something similar enough by its signature."""
-    for group in _by_group(batches, ["key", "i", "j"]):
+    for group in by_group(batches, ["key", "i", "j"]):
         ids, components, slots, sizes = (
             group.column(c).to_numpy() for c in ("doc_id", "component", "slot", "n_shingles"))
         signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8)
