@@ -21,6 +21,7 @@ BANDS, ROWS = 40, 5
 LIKELY = int(BANDS * ROWS * 0.75 - 4 * (BANDS * ROWS * 0.75 * 0.25) ** 0.5)
 # Members of a bucket, and of a component, that one comparison holds at a time.
 BLOCK, PART = 4096, 512
+BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -38,15 +39,16 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], gaps: np.ndarray = BLANKS
+                ) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word, number of words per text) of lower-cased (A-Z) texts.
 
-    Words are runs of bytes other than blank, tab, line feed, vertical tab,
-    form feed and carriage return.
+    Words are runs of bytes that are not marked in ``gaps``, by default blank,
+    tab, line feed, vertical tab, form feed and carriage return.
     """
     raw = b" ".join((t or "").encode().lower() for t in texts) + b" "
     data = np.frombuffer(raw, np.uint8)
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
+    gap = gaps[data]
     edge = np.flatnonzero(np.diff(gap.view(np.int8), prepend=1))
     first, last = edge[0::2], edge[1::2]
     # A word's hash is a polynomial of its bytes: sums of byte * power between its
