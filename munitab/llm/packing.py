@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import text_slices
-from munitab.llm.tokens import ID_BYTES, WordEncoder, tokenizer_file
+from munitab.llm.tokens import ENCODED_CHARS, ID_BYTES, WordEncoder, tokenizer_file
 from munitab.operators.ranking import global_row_number
 from munitab.session import checkpointing
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer, keeps_space=True)
-        for doc_ids, texts in text_slices(batches):
+        for doc_ids, texts in text_slices(batches, chars=ENCODED_CHARS):
             rows: list[tuple] = []
             for doc, raw in zip(doc_ids, encoder.encode(texts)):
                 raw += end

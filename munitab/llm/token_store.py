@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import text_slices
-from munitab.llm.tokens import ID_BYTES, WordEncoder, tokenizer_file
+from munitab.llm.tokens import ENCODED_CHARS, ID_BYTES, WordEncoder, tokenizer_file
 from munitab.session import fresh_path
 
 CHUNK = 1 << 17
@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, root: str, end_id: int =
         counts: list[int] = []
         with files.open_output_stream(path) as sink:
             out, waiting = _Writer(sink, bits), np.empty(0, "<u4")
-            for some_ids, texts in text_slices(batches):
+            for some_ids, texts in text_slices(batches, chars=ENCODED_CHARS):
                 raw = [r + end for r in encoder.encode(texts)]
                 doc_ids += some_ids
                 counts += [len(r) // ID_BYTES for r in raw]

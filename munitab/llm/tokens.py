@@ -8,6 +8,8 @@ import re
 import numpy as np
 
 ID_BYTES = 4
+# Characters encoded at a time: a slice's words and ids take many times its size.
+ENCODED_CHARS = 1_000_000
 _CUT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these four as white space, the tokenizers' patterns do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -26,7 +28,7 @@ class WordEncoder:
     growing at ``max_words`` entries; later new words are encoded each time.
     """
 
-    def __init__(self, path: str, keeps_space: bool, max_words: int = 500_000):
+    def __init__(self, path: str, keeps_space: bool, max_words: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -67,14 +69,16 @@ class WordEncoder:
         """Each text's ids in a row; null and empty texts have none."""
         words = [self._words(t) if t else [] for t in texts]
         known = self.known
-        new = set().union(*words).difference(known)
+        present = set().union(*words)
+        new = present.difference(known)
         table = known
         if new:
             fresh = self._encode_new(list(new))
             if len(known) + len(fresh) <= self.max_words:
                 known.update(fresh)
             else:
-                table = {**fresh, **{w: known[w] for w in set().union(*words) if w in known}}
+                fresh.update((w, known[w]) for w in present if w in known)
+                table = fresh
         return [b"".join(map(table.__getitem__, w)) for w in words]
 
 
