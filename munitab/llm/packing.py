@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from munitab.llm.batches import text_slices
 from munitab.llm.tokens import ENCODED_CHARS, ID_BYTES, WordEncoder, tokenizer_file
 from munitab.operators.ranking import global_row_number
-from munitab.session import checkpointing
+from munitab.session import fresh_path
 
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -169,10 +169,15 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Needs ``doc_id`` and ``piece`` as a unique key; other columns are carried
     along.  Each sequence is filled without gaps from offset 0.  The order of
     equal lengths is the key's, so the result does not depend on partitions.
+    The pieces are stored once in the shared work folder; only their lengths
+    are sorted.
     """
-    checkpointing(pieces.sparkSession)
-    ranked = global_row_number(
-        pieces, [F.col("length"), F.col("doc_id"), F.col("piece")], "_rank")
+    spark = pieces.sparkSession
+    stored = fresh_path(spark, "pieces")
+    pieces.write.parquet(stored)
+    pieces = spark.read.parquet(stored)
+    ranked = global_row_number(pieces.select("doc_id", "piece", "length"),
+                               [F.col("length"), F.col("doc_id"), F.col("piece")], "_rank")
     counts = {r["length"]: r["n"] for r in  # at most ``capacity`` rows
               ranked.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts and not 0 < min(counts) <= max(counts) <= capacity:
@@ -194,13 +199,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 at = np.searchsorted(first, rank, "right") - 1
                 copy, slot = np.divmod(rank - first[at], each[at])
                 sequence[rows], offset[rows] = base[at] + copy, shift[at] + slot * size
-            keep = [n for n in batch.schema.names if n != "_rank"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in keep), pa.array(sequence), pa.array(offset)],
-                [*keep, "sequence_id", "offset"])
+                [batch.column("doc_id"), batch.column("piece"), pa.array(sequence), pa.array(offset)],
+                ["doc_id", "piece", "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
+    placed = ranked.mapInArrow(place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
+    return pieces.join(placed, ["doc_id", "piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_documents(spark, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -39,10 +39,12 @@ KEYS = 4
 SIGNS = 64
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(
-    r"(?<!\w)[^\W_](?:[ ._*-][^\W_]){2,}(?!\w)"       # single signs with something between them
-    r"|[^\W_]*(?:[^\W\d_][0-9@$!|+]+(?=[^\W\d_])|(?<!\w)[0-9@$]+(?=[^\W\d_]{2})"
-    r"|([^\W\d_])\1\1)[\w@$!|+]*")                     # letters around digits or signs, or thrice in a row
+# Single signs with something between them; letters around digits or signs; a letter thrice.
+_SPACED = re.compile(r"(?<!\w)[^\W_](?:[ ._*-][^\W_]){2,}(?!\w)")
+_SIGNED = re.compile(r"[0-9@$]*[^\W\d_][\w@$!|+]*[^\W_]")
+_THRICE = re.compile(r"[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*")
+_TRIPLE = re.compile(r"([^\W\d_])\1\1")
+_EDGES = ".,;:!?()[]\"'*%&-"
 _CODES = np.array([c - 96 if 97 <= c <= 122 else 27 + c % 37 if c > 191 and c not in (215, 247) else 0
                    for c in range(256)], np.int64)
 
@@ -106,8 +108,19 @@ class Restorer:
         if not text:
             return set()
         lower = text.lower()
-        return set(_WORD.findall(lower)).union(
-            self.restore(m[0]) for m in _DISGUISED.finditer(lower))
+        tokens = lower.split()
+        distinct = set(tokens)
+        plain = " ".join(distinct)
+        spellings = set()
+        for token in distinct:
+            if not token.isalpha() and not (core := token.strip(_EDGES)).isalpha() and core:
+                spellings.update(m[0] for m in _SPACED.finditer(core))
+                spellings.update(m[0] for m in _SIGNED.finditer(core) if not m[0].isalpha())
+        if _TRIPLE.search(plain):
+            spellings.update(m[0] for m in _THRICE.finditer(plain))
+        if sum(len(t) == 1 for t in tokens) > 2:
+            spellings.update(m[0] for m in _SPACED.finditer(lower))
+        return set(_WORD.findall(plain)).union(map(self.restore, spellings))
 
 
 def _marks(word: str) -> tuple[str, ...]:
@@ -203,12 +216,14 @@ def score_toxicity(docs: DataFrame, counts: np.ndarray, evidence: dict[str, floa
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, get = Restorer(counts), evidence.get
+        heads = {mark.rstrip("*")[:STARTS[0]] for mark in evidence}
         for doc_ids, texts in text_slices(batches):
             scores = []
             for text in texts:
                 clean = 1.0
                 for word in restorer.words(text):
-                    clean *= 1 - max(get(m, 0.0) for m in _marks(word))
+                    if word[:STARTS[0]] in heads:
+                        clean *= 1 - max(get(m, 0.0) for m in _marks(word))
                 scores.append(1 - clean)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "score"])
