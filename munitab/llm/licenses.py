@@ -127,8 +127,9 @@ def _scan(text: str | None, automaton) -> tuple:
             labels.add("tag")
         else:
             labels.add(MORE_PHRASES[phrase])
+            strict.append(restriction(MORE_PHRASES[phrase]))
     labels |= base_labels
-    strict += [restriction(label) for label in labels if label != "tag"]
+    strict += map(restriction, base_labels)
     return (len(words), len(base), min(base, default=None), max(base, default=None),
             ",".join(sorted(base_labels)), ",".join(sorted(labels)), max(strict))
 
