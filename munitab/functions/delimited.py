@@ -21,7 +21,10 @@ BOM = "\ufeff"
 NULL_TOKENS = ("", "NA")
 
 
-csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+def _rows(text: str) -> Iterator[list[str]]:
+    """Raw rows of a file; the limit on field length is a setting of each Python process."""
+    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+    return csv.reader(io.StringIO(text.removeprefix(BOM), newline=""), delimiter=";", quotechar='"')
 
 
 def _clean(value: str) -> str | None:
@@ -31,10 +34,7 @@ def _clean(value: str) -> str | None:
 
 def split_header(text: str) -> list[str]:
     """Field names of the first line: mark removed, split on unquoted ';', trimmed."""
-    if text.startswith(BOM):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
-    for row in reader:
+    for row in _rows(text):
         return [name.strip() for name in row]
     return []
 
@@ -46,12 +46,9 @@ def records_by_name(text: str, names: list[str]) -> Iterator[tuple[int, list[str
     that name wins); a name the header lacks, or a field missing from a short
     record, is null.  Values are trimmed; empty and 'NA' are null.
     """
-    if text.startswith(BOM):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
     positions: list[int | None] | None = None
     n = 0
-    for row in reader:
+    for row in _rows(text):
         if positions is None:
             header = [name.strip() for name in row]
             first = {}

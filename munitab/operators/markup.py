@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munitab.functions.markup import first_table_grid, link_hrefs
-from munitab.session import spread_for_cpu
 
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -89,8 +88,8 @@ def page_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
         T.StructField("page_id", T.LongType()),
         T.StructField("hrefs", T.ArrayType(T.StringType())),
     ])
-    bodies = spread_for_cpu(pages.where(F.col(html_col).isNotNull())
-                            .select(F.col(id_col).cast("bigint"), F.col(html_col)))
+    bodies = (pages.where(F.col(html_col).isNotNull())
+              .select(F.col(id_col).cast("bigint"), F.col(html_col)))
     hrefs = bodies.mapInArrow(_link_batches, schema)
     return (hrefs.select("page_id", F.posexplode("hrefs").alias("pos", "href"))
             .select("page_id", (F.col("pos") + 1).cast("int").alias("link_no"), "href"))

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munitab.session import broadcast_if_small
 
 
 def latest_per_key(
@@ -61,25 +60,16 @@ def latest_id_per_key(df: DataFrame, keys: Sequence[str], ts_col: str, id_col: s
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str = "cut_comuna",
-                   how: str = "left", max_dim_rows: int = 1_000_000) -> DataFrame:
+                   how: str = "left") -> DataFrame:
     """Equi-join facts to the commune dimension on ``key``.
 
-    The dimension is broadcast only after counting it under ``max_dim_rows``;
-    beyond that the planner picks a shuffle join.  A code listed twice in the
+    Spark chooses the join by the size of the dimension.  A code listed twice in the
     dimension multiplies its facts, as in any relational join.
     """
-    return facts.join(broadcast_if_small(dim, max_dim_rows), on=key, how=how)
+    return facts.join(dim, on=key, how=how)
 
 
 def sort_nulls_last(df: DataFrame, *cols: str) -> DataFrame:
     """Global ascending sort, nulls last.  Extra trailing columns of the frame
     serve only to spread a hot leading key over several range partitions."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name; missing columns become null, duplicates stay."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -18,7 +18,7 @@ from munitab import catalog
 from munitab.functions.columns import cast_numeric_lenient, month_start_date, parse_locale_number
 from munitab.operators.markup import grid_rows, has_table, page_grids
 from munitab.operators.tables import join_dimension, latest_id_per_key, sort_nulls_last
-from munitab.session import fresh_path, shuffle_partitions, spread_for_cpu
+from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
 OK, MISSING, NO_TABLE = "ok", "missing", "no_table"
@@ -42,13 +42,13 @@ def fetch_status(pages: DataFrame) -> DataFrame:
     Status is computed map-side on each row, then copies collapse in a hash
     aggregate over narrow columns only, so the page bodies never shuffle.
     """
-    rows = spread_for_cpu(pages.select(*FETCH_COLUMNS, "html"))
+    rows = pages.select(*FETCH_COLUMNS, "html")
     return rows.select(*FETCH_COLUMNS, status_column().alias("status")).distinct()
 
 
 def ok_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """Rows of usable responses (copies included), with ``keep`` columns and html."""
-    rows = spread_for_cpu(pages.select(*dict.fromkeys([*keep, *FETCH_COLUMNS]), "html"))
+    rows = pages.select(*dict.fromkeys([*keep, *FETCH_COLUMNS]), "html")
     return rows.where(status_column() == F.lit(OK)).select(*keep, "html")
 
 

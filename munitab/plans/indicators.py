@@ -14,7 +14,7 @@ from munitab import catalog
 from munitab.functions.columns import decimal_comma_text, whole_number_key
 from munitab.functions.text import name_key
 from munitab.operators.distribution import equal_width_breaks, histogram
-from munitab.session import broadcast_if_small, fresh_path
+from munitab.session import fresh_path
 from munitab.sources.landed import read_comunas, read_table
 
 
@@ -93,7 +93,7 @@ def geography_by_name(names: DataFrame, comunas: DataFrame) -> DataFrame:
     dim = (comunas.where(F.col("comuna").isNotNull())
            .select("cut_comuna", "comuna", "cut_region", "region", name_key("comuna").alias("k")))
     keyed = names.select("municipality", name_key("municipality").alias("k"))
-    return (keyed.join(broadcast_if_small(dim), "k", "left")
+    return (keyed.join(dim, "k", "left")
             .select("municipality", "cut_comuna", "comuna", "cut_region", "region"))
 
 

@@ -64,7 +64,7 @@ def csv_rows(files: DataFrame) -> DataFrame:
 def typed_records(rows: DataFrame) -> DataFrame:
     return rows.select(
         "file_path", "record_no", "id_comuna",
-        whole_number_key("año").cast("int").alias("año"),
+        whole_number_key("año").try_cast("int").alias("año"),
         whole_number_key("id_comuna").alias("cut_comuna"),
         F.col("tratamiento_nivel_3").alias("tratamiento"),
         parse_locale_number("cantidad_toneladas").alias("toneladas"),

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, checkpoints, broadcasts, task spread."""
+"""Session-level helpers: the shared work folder, checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -15,8 +14,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session (tests,
-    a laptop) without that setting gets a fresh folder of its own, which is
-    then recorded in the session; a cluster session without it is an error,
+    a laptop) without that setting gets a fresh folder of its own, which its
+    context then keeps; a cluster session without it is an error,
     because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -27,10 +26,9 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="munitab-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    checkpointing(spark, root)
-    return root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="munitab-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def checkpointing(spark: SparkSession, root: str | None = None) -> None:
@@ -52,33 +50,6 @@ def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when the table is proven small by counting it.
-
-    Beyond ``max_rows`` the join is left to the planner (sort-merge join, or a
-    broadcast chosen at run time by adaptive execution from real sizes).  Use
-    it for dimension-like tables whose count is cheap.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, sized by the operator of the cluster for its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy per-row step at least one task per core.
-
-    When the input has fewer partitions than the cluster has cores (a small
-    table in one Parquet row group), spread its rows round-robin; a large
-    input already has more splits than cores and is left as it is, so no
-    shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = int(spark.conf.get("spark.default.parallelism", "0") or 0) or \
-        spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

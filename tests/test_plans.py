@@ -47,3 +47,15 @@ def test_waste_fact_plan(spark, sf001):
     assert "BroadcastHashJoin Inner" in plan
     assert _nodes(plan, "MapInArrow") == 1
     assert "EvalPython" not in plan
+
+
+def test_long_fields_and_impossible_years_load(spark):
+    from munitab.plans.waste import csv_rows, typed_records
+
+    text = "año;id_comuna;cantidad_toneladas;razon_social\n99999999999;13101;1,5;" + "x" * 200_000 + "\n"
+    files = spark.createDataFrame(
+        [(1, "a/gm-sinader-2020.csv", "2024-01-01 00:00:00", bytearray(text.encode()))],
+        "file_id bigint, file_path string, downloaded_at string, content binary")
+    rows = csv_rows(files.withColumn("downloaded_at", files["downloaded_at"].cast("timestamp")))
+    row = typed_records(rows).first()
+    assert (row["año"], row["cut_comuna"], row["toneladas"]) == (None, 13101, 1.5)
