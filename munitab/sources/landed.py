@@ -79,10 +79,20 @@ def read_comunas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_dimension_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The commune dimension as a ';'-separated CSV file with a header row."""
-    return (spark.read.schema(COMUNAS_SCHEMA)
-            .option("sep", ";").option("header", True).option("encoding", "UTF-8")
+    """The commune dimension as a ';'-separated UTF-8 CSV file with a header row.
+
+    Types are declared, not inferred.  Texts may hold ';', doubled quotes and
+    line breaks inside quotes; they lose blanks and tabs at both ends, and empty
+    or 'NA' then means null.
+    """
+    rows = (spark.read.schema(COMUNAS_SCHEMA)
+            .options(sep=";", header=True, encoding="UTF-8", multiLine=True, quote='"', escape='"')
             .csv(path))
+    for field in COMUNAS_SCHEMA.fields:
+        if field.dataType.typeName() == "string":
+            text = F.btrim(F.col(field.name), F.lit(" \t"))
+            rows = rows.withColumn(field.name, F.when(~text.isin("", "NA"), text))
+    return rows
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
