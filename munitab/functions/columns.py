@@ -36,10 +36,11 @@ def cast_numeric_lenient(c: Column | str) -> Column:
     """Text to double the way R's ``as.numeric`` reads it; anything else is null.
 
     '12' -> 12, '-3' -> -3, '1.234' -> 1.234, '1e3' -> 1000; '', '-', '1,5',
-    '1.234.567', letters, 'Inf' and 'NaN' -> null.
+    '1.234.567', letters, 'Inf', 'NaN' and numbers beyond a double ('1e999') -> null.
     """
     text = strip_spaces(c)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_NUMBER) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def whole_number_key(c: Column | str) -> Column:

@@ -4,7 +4,7 @@ Spark's ``xpath`` functions need well-formed XML, which landed web pages are
 not (unclosed ``<meta>``, omitted end tags, entities).  These helpers scan a
 document with one compiled pattern that stops only where it matters: comments
 and whole ``<script>``/``<style>`` elements (skipped), the tags of interest,
-and other tags whose quoted attribute values could hide markup.  Text between
+and other tags with attribute values, which could hide markup.  Text between
 stops has its remaining tags dropped and its entities decoded with the
 standard library.  The operators in ``munitab.operators.markup`` run these
 over Arrow batches so that Spark partitions and parallelises the work.
@@ -14,20 +14,34 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 
-_ATTRS = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# What follows a tag's name up to its '>': a quote opens a value only straight after '='.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+|(?=>)))*+"""
 _SKIP = (
-    r"<!--.*?(?:-->|\Z)"                                       # comment
-    rf"|<(script|style)\b{_ATTRS}>.*?(?:</\1\s*>|\Z)"          # raw-text element
+    r"<!--.*?(?:-->|\Z)"                                                 # comment
+    rf"|<(script|style)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"  # raw-text element
 )
-_QUOTED_TAG = rf"|<[a-z][^>\"']*(?:\"[^\"]*\"|'[^']*'){_ATTRS}>"  # may hide markup in quotes
+_VALUED_TAG = rf"|<[a-z][^>=]*+(?==){ATTRIBUTES}>"   # its values may hold '<' or '>'
 
 _TABLE_STOPS = re.compile(
-    _SKIP + rf"|<(/?)(table|tr|td|th)(?=[\s/>])({_ATTRS})>" + _QUOTED_TAG, re.S | re.I)
-_LINK_STOPS = re.compile(_SKIP + rf"|<(/?)(a)(?=[\s/>])({_ATTRS})>" + _QUOTED_TAG, re.S | re.I)
+    _SKIP + rf"|<(/?)(table|tr|td|th)(?=[\s/>])({ATTRIBUTES})>" + _VALUED_TAG, re.S | re.I)
+_LINK_STOPS = re.compile(_SKIP + rf"|<(/?)(a)(?=[\s/>])({ATTRIBUTES})>" + _VALUED_TAG, re.S | re.I)
 
-_ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+_ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _INNER_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+_SELF_CLOSING = re.compile(r"(?:^|[\s\"'])/\s*$")
+_REFERENCE = re.compile(r"&(?:#\d+;?|#x[\da-f]+;?|[a-z][a-z\d]*[;=]?)", re.I)
+
+
+def _value_text(value: str) -> str:
+    """An attribute value with its character references decoded.
+
+    In ``?a=1&region=13`` the start of ``&region`` is no reference: without a
+    ';' only a whole name counts that no '=', letter or digit follows.
+    """
+    return _REFERENCE.sub(
+        lambda m: unescape(m[0]) if m[0][1] == "#" or m[0][1:] in html5 else m[0], value)
 
 
 def _attrs(text: str) -> dict[str, str]:
@@ -39,7 +53,7 @@ def _attrs(text: str) -> dict[str, str]:
             continue
         if value[:1] in ("'", '"'):
             value = value[1:-1]
-        out[name] = unescape(value)
+        out[name] = _value_text(value)
     return out
 
 
@@ -119,127 +133,6 @@ def _first_table_rows(html: str) -> list[list[tuple[str, int, int, bool]]]:
     return rows
 
 
-# A page is "clean" when nothing in it can hide or fake table markup: no
-# comments, raw-text elements, or quoted attribute values holding '<' or '>'.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\1\s*>",
-                     re.S | re.I)
-_UNCLEAN = re.compile(r"<!--|<!\[|--!>|<(?:script|style|xmp|plaintext)\b"
-                      r"|<(title|textarea)\b[^>]*>[^<]*<(?!/\1)"
-                      r"|=\s*\"[^\"]*[<>]|=\s*'[^']*[<>]", re.I)
-_TABLE_OPEN = re.compile(r"<table(?=[\s/>])", re.I)
-_TABLE_CLOSE = re.compile(r"</table\s*>", re.I)
-_ROW_SPLIT = re.compile(r"<tr(?=[\s/>])[^>]*>", re.I)
-_CELL = re.compile(r"<(t[dh])(?=[\s/>])([^>]*)>(.*?)(?=<t[dh](?=[\s/>])|\Z)", re.S | re.I)
-_CELL_END = re.compile(r"</t[dhr]\s*>", re.I)
-_CELL_CLOSERS = ("td", "th", "tr")
-_SELF_CLOSING = re.compile(r"(?:^|[\s\"'])/\s*$")
-_STRAY_CELL = re.compile(r"</tr\s*>.*<t[dh](?=[\s/>])", re.S | re.I)
-
-
-def _clean_table_rows(html: str):
-    """Rows of the first table of a clean page, or None when the page needs the
-    full scanner (markup that could be hidden, nested tables, stray cells).
-
-    Closed comments and whole script or style elements are removed first, in
-    one left-to-right pass; anything else that could hide or fake markup
-    (unclosed ones included) sends the page to the full scanner.
-    """
-    if "<!--" in html or "<s" in html or "<S" in html:
-        html = _HIDDEN.sub("", html)
-    if _UNCLEAN.search(html):
-        return None
-    start = _TABLE_OPEN.search(html)
-    if start is None:
-        return []
-    close = _TABLE_CLOSE.search(html, start.end())
-    end = close.start() if close else len(html)
-    if _TABLE_OPEN.search(html, start.end(), end):
-        return None
-    chunks = _ROW_SPLIT.split(html[start.end():end])
-    if _CELL.search(chunks[0]):
-        return None
-    rows = []
-    for chunk in chunks[1:]:
-        if _STRAY_CELL.search(chunk):
-            return None
-        row = []
-        for tag, attrs, content in _CELL.findall(chunk):
-            colspan = rowspan = 1
-            if attrs:
-                if _SELF_CLOSING.search(attrs):
-                    content = ""
-                if "span" in attrs.lower():
-                    a = _attrs(attrs)
-                    colspan, rowspan = _span(a, "colspan"), _span(a, "rowspan")
-            cut = content.find("</")
-            if cut >= 0 and content[cut + 2:cut + 4].lower() in _CELL_CLOSERS:
-                content = content[:cut]
-            elif cut >= 0:
-                content = _CELL_END.split(content, 1)[0]
-            if "<" in content:
-                content = _INNER_TAG.sub("", content)
-            if "&" in content:
-                content = unescape(content)
-            row.append((content.strip(), colspan, rowspan, tag[1] in "hH"))
-        rows.append(row)
-    return rows
-
-
-# A page is "clean" when nothing in it can hide or fake table markup: no
-# comments, raw-text elements, or quoted attribute values holding '<' or '>'.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\1\s*>",
-                     re.S | re.I)
-_UNCLEAN = re.compile(r"<!--|<!\[|--!>|<(?:script|style|xmp|plaintext)\b"
-                      r"|<(title|textarea)\b[^>]*>[^<]*<(?!/\1)"
-                      r"|=\s*\"[^\"]*[<>]|=\s*'[^']*[<>]", re.I)
-_TABLE_OPEN = re.compile(r"<table(?=[\s/>])", re.I)
-_TABLE_CLOSE = re.compile(r"</table\s*>", re.I)
-_ROW_SPLIT = re.compile(r"<tr(?=[\s/>])[^>]*>", re.I)
-_CELL = re.compile(r"<(t[dh])(?=[\s/>])([^>]*)>(.*?)(?=<t[dh](?=[\s/>])|\Z)", re.S | re.I)
-_CELL_END = re.compile(r"</t[dhr]\s*>", re.I)
-_CELL_CLOSERS = ("td", "th", "tr")
-_SELF_CLOSING = re.compile(r"(?:^|[\s\"'])/\s*$")
-_STRAY_CELL = re.compile(r"</tr\s*>.*<t[dh](?=[\s/>])", re.S | re.I)
-
-
-def _clean_table_rows(html: str):
-    """Rows of the first table of a clean page, or None when the page needs the
-    full scanner (markup that could be hidden, nested tables, stray cells).
-
-    Closed comments and whole script or style elements are removed first, in
-    one left-to-right pass; anything else that could hide or fake markup
-    (unclosed ones included) sends the page to the full scanner.
-    """
-    if "<!--" in html or "<s" in html or "<S" in html:
-        html = _HIDDEN.sub("", html)
-    if _UNCLEAN.search(html):
-        return None
-    start = _TABLE_OPEN.search(html)
-    if start is None:
-        return []
-    close = _TABLE_CLOSE.search(html, start.end())
-    end = close.start() if close else len(html)
-    if _TABLE_OPEN.search(html, start.end(), end):
-        return None
-    chunks = _ROW_SPLIT.split(html[start.end():end])
-    if _CELL.search(chunks[0]):
-        return None
-    rows = []
-    for chunk in chunks[1:]:
-        if _STRAY_CELL.search(chunk):
-            return None
-        row = []
-        for tag, attrs, content in _CELL.findall(chunk):
-            content = "" if _SELF_CLOSING.search(attrs) else _CELL_END.split(content, 1)[0]
-            colspan = rowspan = 1
-            if "span" in attrs.lower():
-                a = _attrs(attrs)
-                colspan, rowspan = _span(a, "colspan"), _span(a, "rowspan")
-            row.append((_cell_text([content]), colspan, rowspan, tag.lower() == "th"))
-        rows.append(row)
-    return rows
-
-
 def _layout(rows: list[list[tuple[str, int, int, bool]]]) -> list[list[str | None]]:
     """Place cells on a grid: colspan fills positions, rowspan repeats downwards."""
     grid: list[list[str | None]] = []
@@ -273,20 +166,15 @@ def first_table_grid(html: str | None) -> list[list[str | None]]:
     """Grid of trimmed cell texts of the first table, or [] if there is none.
 
     A first row made only of ``<th>`` cells is treated as a header and dropped.
-    Rows shorter than the widest are padded with ``None``.
+    Rows shorter than the widest, header included, are padded with ``None``.
     """
-    if not html:
-        return []
-    rows = _clean_table_rows(html)
-    if rows is None:
-        rows = _first_table_rows(html)
+    rows = _first_table_rows(html) if html else []
     if not rows:
         return []
     grid = _layout(rows)
-    if rows[0] and all(c[3] for c in rows[0]):
-        grid = grid[1:]
-    width = max((len(r) for r in grid), default=0)
-    return [r + [None] * (width - len(r)) for r in grid]
+    width = max(map(len, grid))
+    header = bool(rows[0]) and all(c[3] for c in rows[0])
+    return [r + [None] * (width - len(r)) for r in grid[header:]]
 
 
 def link_hrefs(html: str | None) -> list[str]:

@@ -15,25 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from munitab.functions.markup import first_table_grid, link_hrefs
+from munitab.functions.markup import ATTRIBUTES, first_table_grid, link_hrefs
 
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
 # Tokens of an HTML document scanned left to right: a comment, a whole script
-# element, the start of a <table> tag (captured) or any other tag with its
-# quoted attribute values.  Scanning tokens in order means '<table' inside a
-# comment, a script or an attribute value is never seen as a table.
+# or style element, the start of a <table> tag (captured) or any other tag with
+# its attribute values.  Scanning tokens in order means '<table' inside a
+# comment, a script, a style or an attribute value is never seen as a table.
 _TOKENS = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<script(?:[\s/][^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)?>.*?(?:</script\s*>|\z)"
+    rf"|<script(?=[\s/>]){ATTRIBUTES}>.*?(?:</script(?=[\s/>])[^>]*>|\z)"
+    rf"|<style(?=[\s/>]){ATTRIBUTES}>.*?(?:</style(?=[\s/>])[^>]*>|\z)"
     r"|<(table)(?=[\s/>])"
-    r"|</?[a-z][^>\"'\s/]*(?:[^>\"']*(?:\"[^\"]*\"|'[^']*'))*[^>\"']*>?"
+    rf"|</?[a-z]{ATTRIBUTES}>"
 )
 
 
 def has_table(html: Column | str) -> Column:
     """True when the document has a ``<table>`` element outside comments,
-    scripts and attribute values (tag names case-insensitive)."""
+    scripts, styles and attribute values (tag names case-insensitive)."""
     h = F.col(html) if isinstance(html, str) else html
     found = F.regexp_extract_all(h, F.lit(_TOKENS), 1)
     return F.exists(found, lambda t: t != F.lit(""))
@@ -69,27 +70,23 @@ def grid_rows(grids: DataFrame) -> DataFrame:
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_pylist()
-        htmls = batch.column(1).to_pylist()
-        links = [link_hrefs(h) for h in htmls]
+        n = batch.num_columns
+        links = [link_hrefs(h) for h in batch.column(n - 1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(links, pa.list_(pa.string()))],
-            names=["page_id", "hrefs"],
+            [*batch.columns[: n - 1], pa.array(links, pa.list_(pa.string()))],
+            names=[*batch.schema.names[: n - 1], "hrefs"],
         )
 
 
-def page_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """(page_id, link_no, href): every ``<a href>`` of every page, in document order.
+def page_links(pages: DataFrame, keep=("page_id",), html_col: str = "html") -> DataFrame:
+    """(keep..., link_no, href): every ``<a href>`` of every page, in document order.
 
-    Entities in the attribute are decoded; nothing else is changed.  Pages
-    with null html yield nothing.
+    ``keep`` columns pass through unchanged.  Entities in the attribute are
+    decoded; nothing else is changed.  Pages with null html yield nothing.
     """
-    schema = T.StructType([
-        T.StructField("page_id", T.LongType()),
-        T.StructField("hrefs", T.ArrayType(T.StringType())),
-    ])
-    bodies = (pages.where(F.col(html_col).isNotNull())
-              .select(F.col(id_col).cast("bigint"), F.col(html_col)))
-    hrefs = bodies.mapInArrow(_link_batches, schema)
-    return (hrefs.select("page_id", F.posexplode("hrefs").alias("pos", "href"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("link_no"), "href"))
+    schema = T.StructType([*pages.select(*keep).schema.fields,
+                           T.StructField("hrefs", T.ArrayType(T.StringType()))])
+    hrefs = (pages.where(F.col(html_col).isNotNull()).select(*keep, html_col)
+             .mapInArrow(_link_batches, schema))
+    return (hrefs.select(*keep, F.posexplode("hrefs").alias("pos", "href"))
+            .select(*keep, (F.col("pos") + 1).cast("int").alias("link_no"), "href"))

@@ -145,11 +145,10 @@ def page_headers(grids: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ fact
 
-def monthly_fact(pages: DataFrame, comunas: DataFrame,
-                 preset: str = catalog.DEFAULT_PRESET,
-                 subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None,
-                 grouped_counts: bool = False) -> DataFrame:
-    """The tidy monthly crime fact, unsorted: one row per unit, month and offence.
+def monthly_counts(pages: DataFrame, preset: str = catalog.DEFAULT_PRESET,
+                   subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None,
+                   grouped_counts: bool = False) -> DataFrame:
+    """(fecha, cut_comuna, delito, delito_n): one row per unit, month and offence.
 
     Counts are read as plain numbers ('1.234' is 1.234).  ``grouped_counts``
     reads them with '.' as thousands grouping instead ('1.234' is 1234).
@@ -157,14 +156,20 @@ def monthly_fact(pages: DataFrame, comunas: DataFrame,
     grids = page_grids(chosen_pages(pages, preset, status), keep=("page_id", "cut_comuna", "anio"))
     long = unpivot_grid(grids)
     kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
-    fact = kept.select(
+    return kept.select(
         month_start_date("anio", "mes").alias("fecha"),
         "cut_comuna",
         F.col("delitos").alias("delito"),
         (parse_locale_number("cifra") if grouped_counts else cast_numeric_lenient("cifra"))
         .alias("delito_n"),
     )
-    return join_dimension(fact, comunas.select("cut_comuna", "comuna", "cut_region", "region"),
+
+
+def monthly_fact(pages: DataFrame, comunas: DataFrame, preset: str = catalog.DEFAULT_PRESET,
+                 **options) -> DataFrame:
+    """The tidy monthly crime fact, unsorted: ``monthly_counts`` with the commune dimension."""
+    counts = monthly_counts(pages, preset, **options)
+    return join_dimension(counts, comunas.select("cut_comuna", "comuna", "cut_region", "region"),
                           how="left").select(*FACT_COLUMNS)
 
 

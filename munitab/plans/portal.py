@@ -16,6 +16,7 @@ from munitab.functions.columns import concat_url, download_file_name
 from munitab.operators.markup import page_links
 from munitab.operators.ranking import global_row_number
 from munitab.operators.tables import latest_id_per_key
+from munitab.session import checkpointing
 from munitab.sources.landed import read_table
 
 
@@ -36,8 +37,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def current_links(latest: DataFrame) -> DataFrame:
     """(url, page_id, link_no, href): every link of each URL's current page."""
-    return (page_links(latest.select("page_id", "html"))
-            .join(latest.select("page_id", "url"), "page_id"))
+    return page_links(latest, keep=("url", "page_id"))
 
 
 def resource_links(links: DataFrame, base: str = catalog.PORTAL_BASE,
@@ -73,8 +73,16 @@ def followed_from_links(links: DataFrame, base: str = catalog.PORTAL_BASE) -> Da
 
 
 def followed_links(latest: DataFrame, base: str = catalog.PORTAL_BASE) -> DataFrame:
-    """Follow links over the current version of every landed page."""
-    return followed_from_links(current_links(latest), base)
+    """Follow links over the current version of every landed page.
+
+    Index links and file links are two readings of one table of links, so the
+    pages are parsed once and their links, without the bodies, stored first.
+    """
+    checkpointing(latest.sparkSession)
+    links = current_links(latest)
+    wanted = (F.col("href").rlike(catalog.RESOURCE_LINK_PATTERN)
+              | F.col("href").rlike(catalog.DATA_FILE_LINK_PATTERN))
+    return followed_from_links(links.where(wanted).checkpoint(), base)
 
 
 def first_seen_links(followed: DataFrame) -> DataFrame:

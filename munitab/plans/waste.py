@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab import catalog
-from munitab.functions.columns import classify_treatment, parse_locale_number, whole_number_key
+from munitab.functions.columns import (cast_numeric_lenient, classify_treatment, parse_locale_number,
+                                       whole_number_key)
+from munitab.functions.text import name_key
 from munitab.operators.delimited import (decoded_text, encoding_of, file_headers, file_records,
                                          has_bom)
 from munitab.operators.distribution import histogram
@@ -84,16 +86,38 @@ def treatment_fact(rows: DataFrame, comunas: DataFrame) -> DataFrame:
                          classify_treatment("tratamiento").alias("tipo_tratamiento"))
 
 
+def dropped_rows(rows: DataFrame, comunas: DataFrame) -> DataFrame:
+    """Records the fact drops: their commune code is unreadable or not a known commune's."""
+    codes = known_communes(comunas).select(F.col("cut_comuna").alias("known"))
+    return rows.join(codes, whole_number_key("id_comuna") == F.col("known"), "left_anti")
+
+
 def rejected_records(rows: DataFrame, comunas: DataFrame) -> DataFrame:
     """Records the fact drops, with the reason: 'bad_code' or 'unknown_commune'."""
-    typed = typed_records(rows)
-    codes = known_communes(comunas).select("cut_comuna").distinct()
-    bad = typed.where(F.col("cut_comuna").isNull()).select(
-        "file_path", "record_no", "id_comuna", F.lit("bad_code").alias("reason"))
-    unknown = (typed.where(F.col("cut_comuna").isNotNull())
-               .join(codes, "cut_comuna", "left_anti")
-               .select("file_path", "record_no", "id_comuna", F.lit("unknown_commune").alias("reason")))
-    return bad.unionByName(unknown)
+    reason = F.when(whole_number_key("id_comuna").isNull(), F.lit("bad_code"))
+    return dropped_rows(rows, comunas).select(
+        "file_path", "record_no", "id_comuna", reason.otherwise(F.lit("unknown_commune")).alias("reason"))
+
+
+def repaired_codes(rows: DataFrame, comunas: DataFrame) -> DataFrame:
+    """Dropped records with the code that their commune name and region point to.
+
+    Names match as in ``name_key``.  ``n_candidates`` counts the codes that fit;
+    a code is proposed only when exactly one does.
+    """
+    named = (comunas.where(F.col("cut_comuna").isNotNull() & F.col("comuna").isNotNull())
+             .select("cut_comuna", name_key("comuna").alias("name"),
+                     F.col("cut_region").cast("double").alias("in_region"))
+             .groupBy("name", "in_region")
+             .agg(F.countDistinct("cut_comuna").alias("n"), F.min("cut_comuna").alias("code")))
+    dropped = dropped_rows(rows, comunas).select(
+        "file_path", "record_no", "comuna", "id_region", name_key("comuna").alias("name"),
+        cast_numeric_lenient("id_region").alias("in_region"),
+        parse_locale_number("cantidad_toneladas").alias("toneladas"))
+    return dropped.join(named, ["name", "in_region"], "left").select(
+        "file_path", "record_no", "comuna", "id_region",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_candidates"),
+        F.when(F.col("n") == 1, F.col("code")).alias("cut_comuna"), "toneladas")
 
 
 # ------------------------------------------------------------------ jobs
@@ -110,6 +134,11 @@ def waste_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_records(waste_csv_rows(spark, tables_dir), read_comunas(spark, tables_dir))
 
 
+def waste_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A commune code for each dropped record, so that its tonnes can be regained."""
+    return repaired_codes(waste_csv_rows(spark, tables_dir), read_comunas(spark, tables_dir))
+
+
 def waste_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per download: selected or not, encoding, byte-order mark, header, records."""
     files = read_table(spark, tables_dir, "waste_files")

@@ -127,7 +127,7 @@ def first_table_grid(html: str | None) -> list[list[str | None]]:
     """Grid of trimmed cell texts of the first table, or [] if there is none.
 
     A first row made only of ``<th>`` cells is treated as a header and dropped.
-    Rows shorter than the widest are padded with ``None``.
+    Rows shorter than the widest, header included, are padded with ``None``.
     """
     if not html:
         return []
@@ -139,10 +139,9 @@ def first_table_grid(html: str | None) -> list[list[str | None]]:
     if not rows:
         return []
     grid = _layout(rows)
-    if rows[0] and all(is_th for *_, is_th in rows[0]):
-        grid = grid[1:]
-    width = max((len(r) for r in grid), default=0)
-    return [r + [None] * (width - len(r)) for r in grid]
+    width = max(len(r) for r in grid)
+    grid = [r + [None] * (width - len(r)) for r in grid]
+    return grid[1:] if rows[0] and all(is_th for *_, is_th in rows[0]) else grid
 
 
 class _LinkParser(HTMLParser):

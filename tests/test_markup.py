@@ -7,6 +7,7 @@ import os
 import pytest
 
 from munitab.functions.markup import first_table_grid, link_hrefs
+from munitab.operators.markup import has_table
 from tests import stdlib_html
 
 # A made-up portal response for the tests.
@@ -62,6 +63,37 @@ def test_links():
     assert link_hrefs(html) == stdlib_html.link_hrefs(html)
 
 
+@pytest.mark.parametrize("html, hrefs", [
+    ("<a href=it's>x</a>", ["it's"]),
+    ('<a title=5" href="q">x</a>', ["q"]),
+    ('<a href="?a=1&region=13&amp;b=2">x</a>', ["?a=1&region=13&b=2"]),
+    ('<a href="?x&copy=1&#38;y&lt">x</a>', ["?x&copy=1&y<"]),
+    ('<p title="<a href=no>"><a href = \'a>b\'>x</a>', ["a>b"]),
+])
+def test_links_with_odd_attributes(html, hrefs):
+    assert link_hrefs(html) == hrefs
+
+
+def test_quote_inside_a_value_hides_no_cell():
+    assert first_table_grid('<!-- --><table><tr><td title=5">a</td><td>b</td></tr></table>') == [["a", "b"]]
+
+
+def test_header_row_counts_for_the_width():
+    html = "<table><tr><th>1</th><th>2</th><th>3</th></tr><tr><td>a</td></tr></table>"
+    assert first_table_grid(html) == [["a", None, None]]
+
+
+def test_table_detection_in_spark(spark):
+    pages = {
+        "<table>": True, "<TABLE class=a>": True, "<tablet>": False,
+        "<style>/* <table> */</style>": False, "<script>'<table>'</script>": False,
+        "<!-- <table> -->": False, '<p title="<table>">': False,
+        '<p title=5"><table>': True, "<style></style><table>": True,
+    }
+    rows = spark.createDataFrame([(h,) for h in pages], "html string").select("html", has_table("html")).collect()
+    assert dict(map(tuple, rows)) == pages
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf001"])
 def test_every_landed_page_matches_standard_parser(request, tables):
     import duckdb
@@ -92,5 +124,5 @@ def test_every_landed_page_matches_standard_parser(request, tables):
     "<table><tr><td>a</td></tr> junk <td>b</td></table>",
     "<table><td>x</td><tr><td>y</td></tr></table>",
 ])
-def test_clean_and_full_scanners_agree_with_standard_parser(html):
+def test_hidden_and_broken_markup_matches_standard_parser(html):
     assert first_table_grid(html) == stdlib_html.first_table_grid(html)

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from munitab.plans import crime, indicators, waste
+from munitab.plans import crime, indicators, portal, waste
 from munitab.sources.landed import read_comunas, read_table
 
 
@@ -49,6 +49,18 @@ def test_waste_fact_plan(spark, sf001):
     assert "EvalPython" not in plan
 
 
+def test_portal_pages_are_parsed_once(spark, sf001, monkeypatch):
+    parses = []
+    parse = portal.page_links
+    monkeypatch.setattr(portal, "page_links", lambda *a, **k: parses.append(a) or parse(*a, **k))
+    plan = _plan(portal.download_manifest(spark, sf001))
+    assert len(parses) == 1 and "MapInArrow" not in plan and "html" not in plan
+
+
+def test_rejected_records_come_from_one_parse(spark, sf001):
+    assert _nodes(_plan(waste.waste_rejected_rows(spark, sf001)), "MapInArrow") == 1
+
+
 def test_long_fields_and_impossible_years_load(spark):
     from munitab.plans.waste import csv_rows, typed_records
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from munitab.plans import crime, dimension, indicators, portal, waste
+from munitab.plans import crime, crime_reports, dimension, indicators, portal, waste
 from munitab.streaming import crime_stream
 from tests.compare import rows_of_spark, rows_of_sql
 
 CASES = {
     "fetch_status": (crime.crime_fetch_status, crime.FETCH_STATUS_SQL),
     "latest_fetch": (crime.crime_latest_fetch, crime.LATEST_FETCH_SQL),
+    "fetch_worklist": (crime_reports.crime_fetch_worklist, crime_reports.FETCH_WORKLIST_SQL),
     "unmatched_communes": (crime.crime_unmatched_communes, crime.UNMATCHED_COMMUNES_SQL),
     "daily_outcomes": (crime_stream.crime_fetch_outcomes_daily, crime.DAILY_OUTCOMES_SQL),
     "panel_select": (indicators.indicator_panel_select, indicators.PANEL_SELECT_SQL),
