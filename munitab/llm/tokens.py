@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from string import punctuation
 
 import numpy as np
 
@@ -14,6 +16,13 @@ _CUT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these four as white space, the tokenizers' patterns do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS_PER_CALL = 300
+# A word of Latin letters, which the tokenizers' patterns part only from signs after it.  The
+# capital dotted I is left out, since it becomes two characters in lower case.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+# Byte-level vocabularies write bytes that do not print as letters from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {b: chr(0x100 + i) for i, b in enumerate(_HIDDEN)}
+_BLANK = _BYTE_LETTERS[ord(" ")]
 
 
 class WordEncoder:
@@ -21,7 +30,8 @@ class WordEncoder:
 
     Byte-pair merges never cross white space in the supported tokenizers, so a
     text's ids are its words' ids in a row.  Words are looked up in a table and
-    only new ones reach the tokenizer, many at a time.  ``keeps_space`` says
+    only new ones reach the tokenizer: words of Latin letters go straight to its
+    merges, all others through its own splitting, many at a time.  ``keeps_space`` says
     whether the tokenizer turns white space into ids (byte-level BPE: a word
     then carries the blank before it) or drops it (BPE with word ends).
     Special-token strings inside a text are ordinary text.  The table stops
@@ -45,8 +55,32 @@ class WordEncoder:
             return [text]
         return _CUT.findall(text) if self.keeps_space else text.split()
 
+    def _merged(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of parts that the tokenizer's pattern would not cut further."""
+        merge, out = self.tokenizer.model.tokenize, {}
+        for part in parts:
+            if part.isascii():
+                raw = part.replace(" ", _BLANK)
+            else:
+                raw = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            out[part] = array("I", [t.id for t in merge(raw)]).tobytes()
+        return out
+
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct new words, a hundred to a call with the mark after each."""
+        """Ids of distinct new words."""
+        stems = [w.rstrip(punctuation) for w in words]
+        signs = [w[len(s):] for w, s in zip(words, stems)]
+        if not self.keeps_space:
+            stems = [s.lower() for s in stems]
+        ids = self._merged(set(filter(_LETTERS.fullmatch, stems)))
+        ends = self._merged(set(signs))
+        out = {w: ids[s] + ends[e] for w, s, e in zip(words, stems, signs) if s in ids}
+        if len(out) < len(words):
+            out |= self._encode_others([w for w in words if w not in out])
+        return out
+
+    def _encode_others(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of any kind, hundreds to a call with the mark after each."""
         mark, glue = self.mark, self.glue
         plain = [w for w in words if mark not in w and not w[-1].isspace()]
         chunks = [glue.join(plain[i:i + _WORDS_PER_CALL]) + glue
