@@ -38,7 +38,7 @@ class WordEncoder:
     growing at ``max_words`` entries; later new words are encoded each time.
     """
 
-    def __init__(self, path: str, keeps_space: bool, max_words: int = 150_000):
+    def __init__(self, path: str, keeps_space: bool, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
