@@ -7,15 +7,12 @@ import re
 from array import array
 from string import punctuation
 
-import numpy as np
-
 ID_BYTES = 4
 # Characters encoded at a time: a slice's words and ids take many times its size.
 ENCODED_CHARS = 1_000_000
 _CUT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these four as white space, the tokenizers' patterns do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_WORDS_PER_CALL = 300
 # A word of Latin letters, which the tokenizers' patterns part only from signs after it.  The
 # capital dotted I is left out, since it becomes two characters in lower case.
 _LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
@@ -25,95 +22,55 @@ _BYTE_LETTERS = {b: chr(0x100 + i) for i, b in enumerate(_HIDDEN)}
 _BLANK = _BYTE_LETTERS[ord(" ")]
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts to the ids a tokenizer file gives, as little-endian uint32 bytes.
 
     Byte-pair merges never cross white space in the supported tokenizers, so a
-    text's ids are its words' ids in a row.  Words are looked up in a table and
-    only new ones reach the tokenizer: words of Latin letters go straight to its
-    merges, all others through its own splitting, many at a time.  ``keeps_space`` says
-    whether the tokenizer turns white space into ids (byte-level BPE: a word
-    then carries the blank before it) or drops it (BPE with word ends).
-    Special-token strings inside a text are ordinary text.  The table stops
-    growing at ``max_words`` entries; later new words are encoded each time.
+    text's ids are its words' ids in a row.  This is the table of words met so
+    far; only a new word reaches the tokenizer, one of Latin letters straight at
+    its merges.  ``keeps_space`` says whether the tokenizer turns white space
+    into ids (byte-level BPE: a word then carries the blank before it) or drops
+    it (BPE with word ends).  Special-token strings inside a text are ordinary
+    text.  The table stops growing at ``max_words`` entries; later new words are
+    encoded each time.
     """
 
     def __init__(self, path: str, keeps_space: bool, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.keeps_space = keeps_space
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
-        # One mark whose id no other word can give: it cuts the ids of many words apart.
-        self.mark, self.glue = ("\n", "\n") if keeps_space else ("|", " | ")
-        self.mark_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
 
     def _words(self, text: str) -> list[str]:
         if _SEPARATORS.search(text):
             return [text]
         return _CUT.findall(text) if self.keeps_space else text.split()
 
-    def _merged(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of parts that the tokenizer's pattern would not cut further."""
-        merge, out = self.tokenizer.model.tokenize, {}
-        for part in parts:
-            if part.isascii():
-                raw = part.replace(" ", _BLANK)
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if not _LETTERS.fullmatch(letters):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif len(letters) < len(word):
+            ids = self[letters] + self[word[len(letters):]]
+        else:
+            if not self.keeps_space:
+                letters = letters.lower()
+            if letters.isascii():
+                letters = letters.replace(" ", _BLANK)
             else:
-                raw = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            out[part] = array("I", [t.id for t in merge(raw)]).tobytes()
-        return out
-
-    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct new words."""
-        stems = [w.rstrip(punctuation) for w in words]
-        signs = [w[len(s):] for w, s in zip(words, stems)]
-        if not self.keeps_space:
-            stems = [s.lower() for s in stems]
-        ids = self._merged(set(filter(_LETTERS.fullmatch, stems)))
-        ends = self._merged(set(signs))
-        out = {w: ids[s] + ends[e] for w, s, e in zip(words, stems, signs) if s in ids}
-        if len(out) < len(words):
-            out |= self._encode_others([w for w in words if w not in out])
-        return out
-
-    def _encode_others(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words of any kind, hundreds to a call with the mark after each."""
-        mark, glue = self.mark, self.glue
-        plain = [w for w in words if mark not in w and not w[-1].isspace()]
-        chunks = [glue.join(plain[i:i + _WORDS_PER_CALL]) + glue
-                  for i in range(0, len(plain), _WORDS_PER_CALL)]
-        encode = self.tokenizer.encode_batch_fast
-        ids = np.array([i for e in encode(chunks, add_special_tokens=False) for i in e.ids], "<u4")
-        ends = np.flatnonzero(ids == self.mark_id) * ID_BYTES
-        if len(ends) != len(plain):
-            raise ValueError("the tokenizer does not keep the mark between words apart")
-        raw, out, start = ids.tobytes(), {}, 0
-        for word, end in zip(plain, ends.tolist()):
-            out[word] = raw[start:end]
-            start = end + ID_BYTES
-        rest = [w for w in words if w not in out]
-        for word, e in zip(rest, encode(rest, add_special_tokens=False)):
-            out[word] = np.array(e.ids, "<u4").tobytes()
-        return out
+                letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        if len(self) < self.max_words:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids in a row; null and empty texts have none."""
-        words = [self._words(t) if t else [] for t in texts]
-        known = self.known
-        present = set().union(*words)
-        new = present.difference(known)
-        table = known
-        if new:
-            fresh = self._encode_new(list(new))
-            if len(known) + len(fresh) <= self.max_words:
-                known.update(fresh)
-            else:
-                fresh.update((w, known[w]) for w in present if w in known)
-                table = fresh
-        return [b"".join(map(table.__getitem__, w)) for w in words]
+        return [b"".join(map(self.__getitem__, self._words(t))) if t else b"" for t in texts]
 
 
 def tokenizer_file(name: str) -> str:
