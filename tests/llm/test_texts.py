@@ -25,7 +25,8 @@ def words(seed, n=60):
 @pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_word_encoder_equals_whole_text_encoding(name, keeps_space):
     texts = ["", "a  b", "a \n\n b\n", " x", "x ", "a\x1cb", "é ́x", "don't 12345 | <|endoftext|>",
-             "  x　y", "A\r\nB", "x\u0085y", "word " * 50]
+             "  x　y", "A\r\nB", "x\u0085y", "word " * 50,
+             "Ärger, İstanbul's; ÀÉß!? \u212a \u212b foo' foo\u0301, 'tis it'' ǅ a=\u0338 b"]
     encoder = WordEncoder(tokenizer_file(name), keeps_space, max_words=5)
     for _ in range(2):
         for text, raw in zip(texts, encoder.encode(texts)):
