@@ -8,6 +8,7 @@ the most likely path under a character model of the corpus is the word meant.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,7 @@ LOOKALIKES = {
 }
 # Cost of reading a sign as a letter, and of dropping one of several equal letters.
 SWAP_COST, DROP_COST = 0.5, 0.2
-# Words and word starts that the score knows, at most, and the texts each must occur in.
-LEXICON, MIN_TEXTS = 50_000, 3
+# Lengths of the word starts that the score knows besides whole words.
 STARTS = (4, 5, 6)
 MIN_SCORE = 0.3
 # Standard errors by which a word must be worse than chance would make it: of
@@ -35,6 +35,10 @@ MIN_SCORE = 0.3
 CAUTION = 3.0
 # Sketch values by which copies of a training text are told from new texts.
 KEYS = 4
+# Words that one task counts before it passes them on.
+HELD = 500_000
+# Bits of the table by which clean texts leave out most words that no toxic text has.
+SEEN_BITS = 23
 # Letters are told apart in this many classes; class 0 is everything else.
 SIGNS = 64
 
@@ -165,47 +169,76 @@ def without_copies(labelled: DataFrame) -> DataFrame:
     return labelled.join(rows.select("doc_id"), "doc_id", "left_semi")
 
 
+def _cautious_share(bad: Column, n: Column) -> Column:
+    """Lower confidence bound of a share, ``bad`` of ``n`` seen; it falls as ``n`` grows."""
+    share, z = bad / n, CAUTION
+    spread = F.sqrt(share * (1 - share) / n + (z / n) * (z / n) / 4)
+    return (share + z * z / (2 * n) - z * spread) / (1 + z * z / n)
+
+
+def _seen_table(marks: DataFrame) -> np.ndarray:
+    """One bit per checksum class, set where some mark falls; its size is fixed."""
+    slot = F.shiftright(F.crc32("mark"), 32 - SEEN_BITS)
+    rows = (marks.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).collect())
+    table = np.zeros(1 << (SEEN_BITS - 6), np.int64)
+    for r in rows:
+        table[r["at"]] = r["bits"]
+    return np.unpackbits(table.astype("<i8").view(np.uint8), bitorder="little").view(bool)
+
+
+def mark_counts(texts: DataFrame, counts: np.ndarray, seen: np.ndarray | None = None) -> DataFrame:
+    """(mark, n): the number of texts that contain each word or word start.
+
+    With ``seen``, marks whose bit is not set are left out.
+    """
+    packed = None if seen is None else np.packbits(seen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer, found = Restorer(counts), {}
+        wanted = None if packed is None else np.unpackbits(packed).view(bool)
+
+        def rows() -> pa.RecordBatch:
+            kept = found if wanted is None else {
+                m: n for m, n in found.items() if wanted[zlib.crc32(m.encode()) >> (32 - SEEN_BITS)]}
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(kept), pa.string()), pa.array(list(kept.values()), pa.int64())],
+                ["mark", "n"])
+
+        for _, slice_texts in text_slices(batches):
+            for text in slice_texts:
+                for mark in {m for w in restorer.words(text) for m in _marks(w)}:
+                    found[mark] = found.get(mark, 0) + 1
+            if len(found) > HELD:
+                yield rows()
+                found.clear()
+        yield rows()
+
+    return (texts.select("doc_id", "text").mapInArrow(count, "mark string, n bigint")
+            .groupBy("mark").agg(F.sum("n").alias("n")))
+
+
 def learn_toxicity(labelled: DataFrame, counts: np.ndarray) -> dict[str, float]:
     """Evidence of words and word starts for a toxic text, from (doc_id, text, toxic).
 
     Evidence is a cautious estimate (a lower confidence bound) of the share of
-    toxic texts among those that contain the word.  Only words in several toxic
-    texts can count, so these are found first; the most frequent ``LEXICON`` of
-    them are kept, which bounds the model.  Rows without text or label are ignored.
+    toxic texts among those that contain the word.  Every word whose evidence is
+    high enough is learnt, however rare it is beside others.  Words that would
+    miss the limit even without any clean text are not looked up in clean texts.
+    Rows without text or label are ignored.
     """
     checkpointing(labelled.sparkSession)
     labelled = without_copies(labelled.where("text is not null and toxic is not null")).checkpoint()
-
-    def counted(known: frozenset[str] | None):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            restorer, found = Restorer(counts), {}
-            for _, texts in text_slices(batches):
-                for text in texts:
-                    marks = {m for w in restorer.words(text) for m in _marks(w)}
-                    for mark in marks if known is None else marks & known:
-                        found[mark] = found.get(mark, 0) + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
-                ["mark", "n"])
-        return count
-
-    def totals(rows: DataFrame, known: frozenset[str] | None) -> DataFrame:
-        return (rows.select("doc_id", "text").mapInArrow(counted(known), "mark string, n bigint")
-                .groupBy("mark").agg(F.sum("n").alias("n")))
-
-    toxic = {r["mark"]: r["n"] for r in totals(labelled.where("toxic = 1"), None)
-             .where(F.col("n") >= MIN_TEXTS).orderBy(F.desc("n"), "mark").limit(LEXICON).collect()}
-    clean = {r["mark"]: r["n"] for r in totals(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    usual = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    evidence = {}
-    for mark, bad in toxic.items():
-        n, z = bad + clean.get(mark, 0), CAUTION
-        share = bad / n
-        low = (share + z * z / (2 * n) - z * (share * (1 - share) / n + (z / n) ** 2 / 4) ** 0.5) / (1 + z * z / n)
-        if low > max(2 * usual, MIN_SCORE):
-            evidence[mark] = low
-    return evidence
+    least = max(2 * sizes.get(1, 0) / max(1, sum(sizes.values())), MIN_SCORE)
+    bad = F.col("bad")
+    toxic = (mark_counts(labelled.where("toxic = 1"), counts).withColumnRenamed("n", "bad")
+             .where(_cautious_share(bad, bad) > least).checkpoint())
+    clean = mark_counts(labelled.where("toxic = 0"), counts, _seen_table(toxic))
+    rows = (toxic.join(clean, "mark", "left")
+            .select("mark", _cautious_share(bad, bad + F.coalesce("n", F.lit(0))).alias("evidence"))
+            .where(F.col("evidence") > least).collect())
+    return {r["mark"]: r["evidence"] for r in rows}
 
 
 def score_toxicity(docs: DataFrame, counts: np.ndarray, evidence: dict[str, float]) -> DataFrame:

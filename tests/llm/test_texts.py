@@ -137,6 +137,18 @@ def test_disguised_words_are_restored():
     assert restorer.words(None) == set()
 
 
+def test_rare_abusive_words_are_learnt_beside_many_common_ones(spark):
+    # Made-up words: 20,000 common ones with their starts, and one that only toxic texts have.
+    rng = random.Random(7)
+    common = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_000)]
+    rows = [(i, " ".join(rng.sample(common, len(common))) + " grumblefoot" * (0 < i < 6), int(i < 6))
+            for i in range(12)]
+    rows += [(i, " ".join(words(i, 5)), 0) for i in range(12, 70)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    evidence = toxicity.learn_toxicity(labelled, toxicity.np.zeros(toxicity.SIGNS ** 3))
+    assert set(evidence) == {"grumblefoot", "grum*", "grumb*", "grumbl*"}
+
+
 def test_held_out_languages_and_toxicity(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = languages.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()
