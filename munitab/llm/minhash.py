@@ -114,14 +114,19 @@ def sketch(items: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of ``ROWS`` sketch values, different for every band."""
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in values.reshape(BANDS, ROWS).T:
+def band_keys(values: np.ndarray, bands: int = BANDS) -> np.ndarray:
+    """One 64-bit key for each of ``bands`` equal parts of a sketch, different for every part."""
+    key = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in values.reshape(bands, -1).T:
         key = mixed(key * _STEP + column)
     return key.view(np.int64)
 
 
+def set_print(items: np.ndarray) -> bytes:
+    """128 bits that only equal sets share."""
+    return np.stack([items.sum(), mixed(items ^ _BASE).sum()]).tobytes()
+
+
 def _signature(values: np.ndarray) -> bytes:
     """One byte per sketch value: enough to estimate a pair's similarity."""
     return mixed(values).astype(np.uint8).tobytes()
@@ -134,7 +139,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for items in shingle_sets(texts):
                 sizes.append(len(items))
                 if len(items):
-                    prints.append(np.stack([items.sum(), mixed(items ^ _BASE).sum()]).tobytes())
+                    prints.append(set_print(items))
                     values = sketch(items)
                     keys.append(band_keys(values))
                     signs.append(_signature(values))

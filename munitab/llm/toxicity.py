@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import text_slices
-from munitab.llm.minhash import shingle_sets, sketch
+from munitab.llm.minhash import band_keys, set_print, shingle_sets, sketch, verified
 from munitab.session import checkpointing
 
 # Letters that a sign may stand for.
@@ -33,8 +33,9 @@ MIN_SCORE = 0.3
 # Standard errors by which a word must be worse than chance would make it: of
 # hundreds of thousands of rare words some stand in toxic texts only by accident.
 CAUTION = 3.0
-# Sketch values by which copies of a training text are told from new texts.
-KEYS = 4
+# Bands of sketch values by which likely copies of a training text are found, and
+# values in each: a copy at the limit of similarity shares none once in 700 cases.
+BANDS, ROWS = 12, 3
 # Words that one task counts before it passes them on.
 HELD = 500_000
 # Bits of the table by which clean texts leave out most words that no toxic text has.
@@ -142,31 +143,38 @@ def character_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for doc_ids, texts in text_slices(batches):
-            keys = [sketch(s, KEYS).view(np.int64).tolist() if len(s) else [0] * KEYS
-                    for s in shingle_sets(texts)]
+            sets = list(shingle_sets(texts))
+            bands = [band_keys(sketch(s, BANDS * ROWS), BANDS) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), *(pa.array(k, pa.int64()) for k in zip(*keys))],
-                ["doc_id", *(f"k{i}" for i in range(KEYS))])
+                [pa.array(doc_ids, pa.int64()), pa.array(map(set_print, sets), pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "print", "bands"])
 
 
 def without_copies(labelled: DataFrame) -> DataFrame:
-    """Training texts without most copies and near copies of the same label.
+    """Training texts without copies and near copies of the same label.
 
     A toxic text with hundreds of copies would make each of its words look
-    toxic.  Texts that share one of a few sketch values of their word sequences
-    are copies, and the one with the smallest doc_id stays.
+    toxic.  A text goes only if its full shingle set equals, or is as similar as
+    near duplicates are to, that of a text of its label with a smaller doc_id;
+    texts that merely share a passage stay.
     """
-    keys = [f"k{i}" for i in range(KEYS)]
+    checkpointing(labelled.sparkSession)
     rows = (labelled.select("doc_id", "text")
-            .mapInArrow(_keyed, "doc_id bigint, " + ", ".join(f"{k} bigint" for k in keys))
+            .mapInArrow(_banded, "doc_id bigint, print binary, bands array<bigint>")
             .join(labelled.select("doc_id", "toxic"), "doc_id"))
-    for key in keys:
-        rows = (rows.groupBy("toxic", key).agg(F.min(F.struct("doc_id", *keys)).alias("first"))
-                .select("toxic", "first.*"))
-    return labelled.join(rows.select("doc_id"), "doc_id", "left_semi")
+    distinct = (rows.groupBy("toxic", "print").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+                .select("toxic", "first.*").checkpoint())
+    banded = distinct.select("toxic", "doc_id", F.explode("bands").alias("key"))
+    shared = (banded.groupBy("toxic", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").drop("n"))
+    pairs = (banded.join(shared, ["toxic", "key"]).where("a <> doc_id")
+             .select("a", F.col("doc_id").alias("b")).distinct().checkpoint())
+    copies = verified(pairs, labelled).select(F.col("b").alias("doc_id"))
+    kept = distinct.select("doc_id").join(copies, "doc_id", "left_anti")
+    return labelled.join(kept, "doc_id", "left_semi")
 
 
 def _cautious_share(bad: Column, n: Column) -> Column:

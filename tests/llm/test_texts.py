@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -137,6 +138,16 @@ def test_disguised_words_are_restored():
     assert restorer.words(None) == set()
 
 
+def test_only_confirmed_copies_leave_the_training_texts(spark):
+    passage, base = words(1, 30), words(2)
+    texts = [" ".join([*passage, *words(i, 20)]) for i in range(10, 40)]     # similarity 26 / 66
+    texts += [" ".join(base), " ".join([*base[:30], "other", *base[31:]]), " ".join(base).upper()]
+    rows = [(i, t, 1) for i, t in enumerate(texts)] + [(99, " ".join(base), 0)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    kept = {r.doc_id for r in toxicity.without_copies(labelled).collect()}
+    assert kept == {*range(31), 99}
+
+
 def test_rare_abusive_words_are_learnt_beside_many_common_ones(spark):
     # Made-up words: 20,000 common ones with their starts, and one that only toxic texts have.
     rng = random.Random(7)
