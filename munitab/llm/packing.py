@@ -166,18 +166,20 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, list[np.ndarra
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Needs ``doc_id`` and ``piece`` as a unique key; other columns are carried
-    along.  Each sequence is filled without gaps from offset 0.  The order of
-    equal lengths is the key's, so the result does not depend on partitions.
-    The pieces are stored once in the shared work folder; only their lengths
-    are sorted.
+    Every row gets a place of its own, also one with a null or repeated
+    ``doc_id``; other columns are carried along.  Each sequence is filled without
+    gaps from offset 0.  Equal lengths are in order of ``doc_id`` and ``piece``, so
+    where these are unique the result does not depend on partitions.  The pieces
+    are stored once in the shared work folder, each with a number that stays with
+    it; only their lengths are sorted.
     """
     spark = pieces.sparkSession
     stored = fresh_path(spark, "pieces")
-    pieces.write.parquet(stored)
+    columns = pieces.columns
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
     pieces = spark.read.parquet(stored)
-    ranked = global_row_number(pieces.select("doc_id", "piece", "length"),
-                               [F.col("length"), F.col("doc_id"), F.col("piece")], "_rank")
+    ranked = global_row_number(pieces.select("doc_id", "piece", "length", "_row"),
+                               [F.col(c) for c in ("length", "doc_id", "piece", "_row")], "_rank")
     counts = {r["length"]: r["n"] for r in  # at most ``capacity`` rows
               ranked.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts and not 0 < min(counts) <= max(counts) <= capacity:
@@ -200,11 +202,11 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 copy, slot = np.divmod(rank - first[at], each[at])
                 sequence[rows], offset[rows] = base[at] + copy, shift[at] + slot * size
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("piece"), pa.array(sequence), pa.array(offset)],
-                ["doc_id", "piece", "sequence_id", "offset"])
+                [batch.column("_row"), pa.array(sequence), pa.array(offset)],
+                ["_row", "sequence_id", "offset"])
 
-    placed = ranked.mapInArrow(place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
-    return pieces.join(placed, ["doc_id", "piece"]).select(*pieces.columns, "sequence_id", "offset")
+    placed = ranked.mapInArrow(place, "_row bigint, sequence_id bigint, offset bigint")
+    return pieces.join(placed, "_row").select(*columns, "sequence_id", "offset")
 
 
 def packed_documents(spark, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

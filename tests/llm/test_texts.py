@@ -68,6 +68,15 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     assert len(docs) == len(texts) and len(sequences) <= -(-total // 256) + 1
 
 
+def test_rows_with_null_or_repeated_ids_get_places_of_their_own(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c d e"), (1, "f g"), (1, "f g"), (2, "h")],
+                                 "doc_id bigint, text string")
+    rows = packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 16), 16).collect()
+    assert sorted(str(r.doc_id) for r in rows) == ["1", "1", "2", "None", "None"]
+    taken = [(r.sequence_id, r.offset + i) for r in rows for i in range(r.length)]
+    assert len(set(taken)) == len(taken)
+
+
 def test_bin_completion_finds_the_optimum_where_greedy_filling_does_not():
     plan = packing.complete_bins({6: 1, 5: 2, 4: 1, 3: 2, 2: 1}, 14)
     assert sum(copies for _, copies in plan) == 2
