@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from munitab.llm.batches import text_slices
 from munitab.llm.minhash import mixed, word_hashes
 
-# Word positions that count (1) or may differ (0); between them the masks hit any
-# stretch of the checked length in which few words were replaced.
-MASKS = ("110101101", "1011100101", "11001010011", "111010011")
+# Word positions that count (1) or may differ (0); wherever WINDOW - MATCHED of WINDOW
+# words in line were replaced, one of the masks fits between them.
+MASKS = ("110101101", "1011100101", "11001010011", "111010011",
+         "11110011", "11100000111", "1101000000111")
 # A leak: within WINDOW words in line, at least MATCHED equal.
 WINDOW, MATCHED = 16, 12
 # Characters of benchmark text searched for in one pass over the documents.

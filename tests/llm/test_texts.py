@@ -135,6 +135,14 @@ def test_leaks_survive_replaced_words(spark):
     assert [(r.doc_id, r.item_id, r.n_words) for r in found] == [(2, 9, 26)]
 
 
+def test_leaks_are_found_wherever_four_of_sixteen_words_were_replaced(spark):
+    item = words(5, leaks.WINDOW)
+    placements = list(itertools.combinations(range(leaks.WINDOW), leaks.WINDOW - leaks.MATCHED))
+    texts = [" ".join("changed" if i in gone else w for i, w in enumerate(item)) for gone in placements]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id bigint, text string")
+    assert leaks.find_leaks(documents(spark, texts), benchmark).count() == len(placements) == 1820
+
+
 def test_disguised_words_are_restored():
     counts = toxicity.np.zeros((toxicity.SIGNS,) * 3)
     for word in ["idiot"] * 50 + ["loser"] * 50:  # a made-up corpus of two words
