@@ -9,8 +9,8 @@ piece its planned place.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -69,32 +69,58 @@ def _holds(large: tuple[int, ...], small: tuple[int, ...]) -> bool:
     return True
 
 
-def fillings(sizes: list[int], counts: dict[int, int], room: int, width: int = 3,
-             most: int = 24) -> list[tuple[int, ...]]:
-    """Ways to fill ``room`` with available items, least waste first.
+def _ways(sizes: list[int], counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+    """All ways to fill ``room`` with available items, least waste first.
 
-    ``sizes`` is ascending.  Each way is maximal (nothing more fits) and none is
-    dominated: one whose items all fit into another's items is left out, since
-    the other leaves smaller items for later.  At each place the ``width``
-    largest fitting lengths are tried, the best-fit choice first.
+    Among equally full ones, those with different largest items take turns.
     """
-    found: list[tuple[int, ...]] = []
-
-    def extend(left: int, top: int, chosen: tuple[int, ...]) -> None:
-        at, tried = bisect_right(sizes, min(left, top)) - 1, 0
-        while at >= 0 and tried < width and len(found) < most:
-            size = sizes[at]
-            at -= 1
-            if counts[size] > chosen.count(size):
-                tried += 1
-                extend(left - size, size, (*chosen, size))
-                if left == size:
-                    return
-        if not tried and len(found) < most:
-            found.append(chosen)
-
-    extend(room, room, ())
-    found = sorted(set(found), key=lambda f: (room - sum(f), len(f)))
+    sizes = [s for s in sizes if counts[s] and s <= room]
+    # reach[i] has bit t set when items of the first i lengths can add up to t.
+    reach, inside = [1], (1 << room + 1) - 1
+    for size in sizes:
+        sums, left, some = reach[-1], min(counts[size], room // size), 1
+        while left:
+            some = min(some, left)
+            sums |= sums << some * size & inside
+            left, some = left - some, 2 * some
+        reach.append(sums)
+
+    def start(total: int, at: int) -> Iterator[tuple[int, ...]]:
+        size = sizes[at]
+        for n in range(min(counts[size], total // size), 0, -1):
+            if reach[at] >> total - n * size & 1:
+                for rest in below(total - n * size, at):
+                    yield (size,) * n + rest
+
+    def below(total: int, top: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        else:
+            for at in reversed(range(top)):
+                yield from start(total, at)
+
+    for total in range(room, 0, -1):
+        if reach[-1] >> total & 1:
+            turns = [start(total, at) for at in reversed(range(len(sizes)))]
+            while turns:
+                going = []
+                for turn in turns:
+                    if (way := next(turn, None)) is not None:
+                        yield way
+                        going.append(turn)
+                turns = going
+    yield ()
+
+
+def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 24
+             ) -> list[tuple[int, ...]]:
+    """The ``most`` fullest ways to fill ``room`` with available items, least waste first.
+
+    ``sizes`` is ascending.  None is dominated: one whose items all fit into
+    another's items is left out, since the other leaves smaller items for later.
+    """
+    found = islice(_ways(sizes, counts, room), most)
+    found = sorted(found, key=lambda f: (room - sum(f), len(f)))
     kept: list[tuple[int, ...]] = []
     for one in found:
         if not any(_holds(other, one) for other in kept):
@@ -120,10 +146,13 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4000
 
     start = {s: n for s, n in counts.items() if n}
     best, best_used, least = None, None, bound(start)
-    stack = [(start, 0, None)]
+    stack = [(start, (), 0, 0, None)]
     seen = 0
     while stack and (best_used is None or best_used > least and seen < nodes):
-        left, used, plan = stack.pop()
+        left, items, copies, used, plan = stack.pop()
+        if items:
+            left = {s: n for s in left if (n := left[s] - copies * items.count(s))}
+            used, plan = used + copies, (items, copies, plan)
         if not left:
             if best_used is None or used < best_used:
                 best, best_used = plan, used
@@ -135,11 +164,10 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4000
         largest = max(left)
         rest = {**left, largest: left[largest] - 1}
         options = fillings(sorted(rest), rest, capacity - largest)
-        for filling in reversed(options[:4]):
+        for filling in reversed(options):
             items = (largest, *filling)
             copies = min(left[s] // items.count(s) for s in set(items))
-            after = {s: n for s in left if (n := left[s] - copies * items.count(s))}
-            stack.append((after, used + copies, (items, copies, plan)))
+            stack.append((left, items, copies, used, plan))
     out = []
     while best:
         items, copies, best = best

@@ -82,6 +82,13 @@ def test_bin_completion_finds_the_optimum_where_greedy_filling_does_not():
     assert sum(copies for _, copies in plan) == 2
 
 
+def test_bin_completion_looks_at_fillings_of_all_large_items():
+    counts = {17: 1, 42: 1, 37: 2, 18: 1, 41: 1, 15: 1, 39: 1, 47: 1}
+    plan = packing.complete_bins(counts, 100)
+    assert sum(copies for _, copies in plan) == 3  # 293 in sequences of 100
+    assert sorted(s for items, n in plan for s in items * n) == sorted(s for s in counts for _ in range(counts[s]))
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_return_every_document_in_order(spark, tmp_path, bits):
     texts = ["b a", None, "", " ".join(words(3, 3000)), "b a"]
