@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from munitab.functions.delimited import records_by_name, split_header
 
 _OUT_BATCH = 8192
+OTHER_COLUMNS = "other_columns"
 
 
 def is_utf8(content: Column | str) -> Column:
@@ -46,13 +47,15 @@ def _record_batches_for(names: list[str]):
         keys: list = []
         nos: list[int] = []
         cols: list[list] = [[] for _ in names]
+        others: list[list[tuple[str, str]]] = []
 
         def flush():
             out = pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.string()), pa.array(nos, pa.int64()),
-                 *[pa.array(c, pa.string()) for c in cols]],
-                names=["file_path", "record_no", *names])
-            keys.clear(), nos.clear()
+                 *[pa.array(c, pa.string()) for c in cols],
+                 pa.array(others, pa.map_(pa.string(), pa.string()))],
+                names=["file_path", "record_no", *names, OTHER_COLUMNS])
+            keys.clear(), nos.clear(), others.clear()
             for c in cols:
                 c.clear()
             return out
@@ -63,9 +66,11 @@ def _record_batches_for(names: list[str]):
             for path, text in zip(paths, texts):
                 if text is None:
                     continue
-                for no, values in records_by_name(text, names):
+                more = [n for n in dict.fromkeys(split_header(text)) if n not in names]
+                for no, values in records_by_name(text, [*names, *more]):
                     keys.append(path)
                     nos.append(no)
+                    others.append([(n, v) for n, v in zip(more, values[len(names):]) if v is not None])
                     for c, v in zip(cols, values):
                         c.append(v)
                     if len(keys) >= _OUT_BATCH:
@@ -78,11 +83,12 @@ def _record_batches_for(names: list[str]):
 
 def file_records(files: DataFrame, columns, key_col: str = "file_path",
                  text_col: str = "text") -> DataFrame:
-    """(file_path, record_no, one text column per name in ``columns``) per record.
+    """(file_path, record_no, one text column per name in ``columns``, other_columns) per record.
 
     Fields are matched by each file's own header, so files with reordered or
-    extra columns stack by name; a column a file lacks is null.  Fields are
-    trimmed; empty and 'NA' are null.  Output batches are bounded, so a large
+    extra columns stack by name; a column a file lacks is null.  Fields of all
+    other columns are in the map ``other_columns``, by header name.  Fields are
+    trimmed; empty and 'NA' are null, and left out of the map.  Output batches are bounded, so a large
     file streams out of its task in pieces.
     """
     names = list(columns)
@@ -90,6 +96,7 @@ def file_records(files: DataFrame, columns, key_col: str = "file_path",
         T.StructField("file_path", T.StringType()),
         T.StructField("record_no", T.LongType()),
         *[T.StructField(n, T.StringType()) for n in names],
+        T.StructField(OTHER_COLUMNS, T.MapType(T.StringType(), T.StringType())),
     ])
     return (files.select(F.col(key_col).cast("string"), F.col(text_col))
             .mapInArrow(_record_batches_for(names), schema))

@@ -23,7 +23,7 @@ from munitab.operators.tables import join_dimension, latest_id_per_key
 from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
 
-# Columns of the published files, by header name.
+# Columns of the published files, by header name; any others are kept in a map.
 WASTE_COLUMNS = (
     "año", "id_region", "region", "id_provincia", "id_comuna", "comuna", "razon_social",
     "id_vu", "tipo_residuo", "tratamiento_nivel_1", "tratamiento_nivel_2",

@@ -71,3 +71,13 @@ def test_long_fields_and_impossible_years_load(spark):
     rows = csv_rows(files.withColumn("downloaded_at", files["downloaded_at"].cast("timestamp")))
     row = typed_records(rows).first()
     assert (row["año"], row["cut_comuna"], row["toneladas"]) == (None, 13101, 1.5)
+
+
+def test_columns_without_a_place_of_their_own_are_kept_by_name(spark):
+    from munitab.operators.delimited import file_records
+
+    files = spark.createDataFrame([("a", "x;new;b\n1; 2 ;3\n4;NA;5\n"), ("b", "b\n6\n")],
+                                  "file_path string, text string")
+    rows = file_records(files, ["b"]).orderBy("file_path", "record_no").collect()
+    assert [(r.b, r.other_columns) for r in rows] == [
+        ("3", {"x": "1", "new": "2"}), ("5", {"x": "4"}), ("6", {})]
