@@ -16,9 +16,6 @@ from munitab.session import checkpointing
 SHINGLE = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 40, 5
-# Equal signature bytes from which a pair is verified: the threshold less four
-# standard errors of an estimate from BANDS * ROWS values.
-LIKELY = int(BANDS * ROWS * 0.75 - 4 * (BANDS * ROWS * 0.75 * 0.25) ** 0.5)
 # Members of a bucket, and of a component, that one comparison holds at a time.
 BLOCK, PART = 4096, 512
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -26,6 +23,18 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
+def least_equal(size: int) -> int:
+    """Equal ones of ``size`` signature bytes from which a pair is verified.
+
+    That is the similarity asked for, less four standard errors of the estimate.
+    """
+    share = MIN_PERCENT / 100
+    return int(size * share - 4 * (size * share * (1 - share)) ** 0.5)
+
+
+LIKELY = least_equal(BANDS * ROWS)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -127,7 +136,7 @@ def set_print(items: np.ndarray) -> bytes:
     return np.stack([items.sum(), mixed(items ^ _BASE).sum()]).tobytes()
 
 
-def _signature(values: np.ndarray) -> bytes:
+def signature(values: np.ndarray) -> bytes:
     """One byte per sketch value: enough to estimate a pair's similarity."""
     return mixed(values).astype(np.uint8).tobytes()
 
@@ -142,7 +151,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     prints.append(set_print(items))
                     values = sketch(items)
                     keys.append(band_keys(values))
-                    signs.append(_signature(values))
+                    signs.append(signature(values))
                 else:
                     for column in (prints, keys, signs):
                         column.append(None)
@@ -224,7 +233,7 @@ def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if (component, slot) != current:
                     current, ids, sets, signs = (component, slot), [], [], []
                 items = np.frombuffer(items, np.uint64)
-                sign = np.frombuffer(_signature(sketch(items)), np.uint8)
+                sign = np.frombuffer(signature(sketch(items)), np.uint8)
                 if not tested:
                     ids.append(doc)
                     sets.append(items)

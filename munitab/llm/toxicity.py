@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import text_slices
-from munitab.llm.minhash import band_keys, set_print, shingle_sets, sketch, verified
+from munitab.llm.minhash import (band_keys, least_equal, set_print, shingle_sets, signature, sketch,
+                                 verified)
 from munitab.session import checkpointing
 
 # Letters that a sign may stand for.
@@ -34,8 +35,8 @@ MIN_SCORE = 0.3
 # hundreds of thousands of rare words some stand in toxic texts only by accident.
 CAUTION = 3.0
 # Bands of sketch values by which likely copies of a training text are found, and
-# values in each: a copy at the limit of similarity shares none once in 700 cases.
-BANDS, ROWS = 12, 3
+# values in each: a copy at the limit of similarity shares none once in 2,000 cases.
+BANDS, ROWS = 20, 4
 # Words that one task counts before it passes them on.
 HELD = 500_000
 # Bits of the table by which clean texts leave out most words that no toxic text has.
@@ -147,10 +148,20 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for doc_ids, texts in text_slices(batches):
             sets = list(shingle_sets(texts))
-            bands = [band_keys(sketch(s, BANDS * ROWS), BANDS) if len(s) else [] for s in sets]
+            values = [sketch(s, BANDS * ROWS) if len(s) else np.empty(0, np.uint64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, pa.int64()), pa.array(map(set_print, sets), pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "print", "bands"])
+                 pa.array([band_keys(v, BANDS) if len(v) else [] for v in values], pa.list_(pa.int64())),
+                 pa.array(map(signature, values), pa.binary())], ["doc_id", "print", "bands", "signature"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose signatures, ``x`` and ``y``, agree as those of near copies do."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+                for c in ("x", "y"))
+        keep = np.count_nonzero(x == y, axis=1) >= least_equal(BANDS * ROWS)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def without_copies(labelled: DataFrame) -> DataFrame:
@@ -159,19 +170,23 @@ def without_copies(labelled: DataFrame) -> DataFrame:
     A toxic text with hundreds of copies would make each of its words look
     toxic.  A text goes only if its full shingle set equals, or is as similar as
     near duplicates are to, that of a text of its label with a smaller doc_id;
-    texts that merely share a passage stay.
+    texts that merely share a passage stay.  Full sets are read only for pairs
+    whose short signatures agree well enough.
     """
     checkpointing(labelled.sparkSession)
     rows = (labelled.select("doc_id", "text")
-            .mapInArrow(_banded, "doc_id bigint, print binary, bands array<bigint>")
+            .mapInArrow(_banded, "doc_id bigint, print binary, bands array<bigint>, signature binary")
             .join(labelled.select("doc_id", "toxic"), "doc_id"))
-    distinct = (rows.groupBy("toxic", "print").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    distinct = (rows.groupBy("toxic", "print").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
                 .select("toxic", "first.*").checkpoint())
     banded = distinct.select("toxic", "doc_id", F.explode("bands").alias("key"))
     shared = (banded.groupBy("toxic", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
+    signs = distinct.select("doc_id", "signature")
     pairs = (banded.join(shared, ["toxic", "key"]).where("a <> doc_id")
-             .select("a", F.col("doc_id").alias("b")).distinct().checkpoint())
+             .select("a", F.col("doc_id").alias("b")).distinct()
+             .join(signs.toDF("a", "x"), "a").join(signs.toDF("b", "y"), "b")
+             .mapInArrow(_alike, "a bigint, b bigint").checkpoint())
     copies = verified(pairs, labelled).select(F.col("b").alias("doc_id"))
     kept = distinct.select("doc_id").join(copies, "doc_id", "left_anti")
     return labelled.join(kept, "doc_id", "left_semi")
