@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -27,7 +26,6 @@ UNDETERMINED = "und"
 CLASSES = 2048
 # Training texts per language, about.
 SAMPLE = 1000
-_LETTER = re.compile(r"[^\W\d_]")
 _TRIPLES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -91,7 +89,7 @@ class LanguageModel:
                 langs[own] = np.array(names, object)[support.argmax(axis=1)]
                 score[own] *= support.max(axis=1) / max(1, len(names) - 1) if len(names) > 1 else 1
         for i, text in enumerate(texts):
-            if not text or not _LETTER.search(text):
+            if not any(map(str.isalpha, text or "")):
                 langs[i], score[i] = UNDETERMINED, 0.0
         return langs.tolist(), score
 
@@ -99,12 +97,16 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Train on texts with a language code (text, lang); rows without either are ignored.
 
-    About ``sample`` texts per language are used, chosen by a hash of the text,
-    so that training stays small for any corpus.
+    About ``sample`` distinct texts per language are used, chosen by a hash of the
+    text, so that training stays small for any corpus; copies of a text count
+    once.  Every language keeps at least the text with its smallest hash.
     """
     checkpointing(labelled.sparkSession)
     labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    number = F.xxhash64("text")
+    found = labelled.select("lang", number.alias("x")).distinct().groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("least")).collect()
+    counts = {r["lang"]: r["n"] for r in found}
     members: dict[str, list[str]] = {}
     for lang in sorted(counts):
         members.setdefault(family_of(lang), []).append(lang)
@@ -118,7 +120,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     steps = 1 << 20
     share = F.element_at(F.array(*(F.lit(min(steps, steps * sample // counts[c] + 1))
                                    for c in sorted(counts))), (choice(sorted(counts)) + 1).cast("int"))
-    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < share)
+    rows = (labelled.where((F.pmod(number, F.lit(steps)) < share) | number.isin([r["least"] for r in found]))
+            .distinct()
             .mapInArrow(_profiled, "lang string, profile array<float>")
             .select("lang", array_to_vector("profile").alias("features")).checkpoint())
     if len(members) > 1:

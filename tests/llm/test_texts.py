@@ -199,3 +199,10 @@ def test_texts_without_letters_have_no_language(spark):
     model = languages.LanguageModel(["en"], {"en": ["en"]})
     rows = languages.identify_languages(documents(spark, [None, "", "12 !?", "word"]), model)
     assert [r.lang_pred for r in rows.orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
+
+
+def test_languages_are_learnt_from_repeated_texts(spark):
+    texts = [("en", "the weather is fine today"), ("de", "das Wetter ist heute schön"), ("fr", "il fait beau")]
+    rows = [(lang, text) for lang, text in texts for _ in range(4000)] + [(None, "x"), ("en", None), ("en", "")]
+    model = languages.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.predict([t for _, t in texts] + ["½ ² Ⅷ", None])[0] == ["en", "de", "fr", "und", "und"]
