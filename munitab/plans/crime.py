@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munitab import catalog
+from munitab import catalog, releases
 from munitab.functions.columns import cast_numeric_lenient, month_start_date, parse_locale_number
+from munitab.operators.copies import without_copies
 from munitab.operators.markup import grid_rows, has_table, page_grids
 from munitab.operators.tables import join_dimension, latest_id_per_key, sort_nulls_last
-from munitab.session import fresh_path, shuffle_partitions
+from munitab.session import shuffle_partitions, work_root
 from munitab.sources.landed import read_comunas, read_table
 
 OK, MISSING, NO_TABLE = "ok", "missing", "no_table"
@@ -78,13 +79,20 @@ def chosen_pages(pages: DataFrame, preset: str, status: DataFrame | None = None)
         status = fetch_status(of_preset)
     best = latest_id_per_key(status.where(F.col("status") == F.lit(OK)),
                              ["cut_comuna", "anio"], "fetched_at", "page_id")
-    ids = best.select("page_id")
-    # Spread the chosen bodies over the full shuffle width before the Python
-    # parse; the hash on page_id also serves the copy removal, so it is the
-    # only shuffle of bodies.
-    return (of_preset.select("page_id", "cut_comuna", "anio", "html")
+    # A commune has one page a year here, so none is hot, and its rows end up in
+    # one file of the fact.
+    return page_bodies(of_preset, best.select("page_id"), spread_by="cut_comuna")
+
+
+def page_bodies(pages: DataFrame, ids: DataFrame, spread_by: str = "page_id") -> DataFrame:
+    """(page_id, cut_comuna, anio, html) of some pages, one copy each.
+
+    The bodies are spread over the full shuffle width for the parse that follows;
+    this also serves the copy removal, so it is the only shuffle of bodies.
+    """
+    return (pages.select("page_id", "cut_comuna", "anio", "html")
             .join(ids, "page_id", "left_semi")
-            .repartition(shuffle_partitions(pages.sparkSession), "page_id")
+            .repartition(shuffle_partitions(pages.sparkSession), spread_by)
             .distinct())
 
 
@@ -145,16 +153,13 @@ def page_headers(grids: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ fact
 
-def monthly_counts(pages: DataFrame, preset: str = catalog.DEFAULT_PRESET,
-                   subtotals=catalog.SUBTOTAL_LABELS, status: DataFrame | None = None,
-                   grouped_counts: bool = False) -> DataFrame:
-    """(fecha, cut_comuna, delito, delito_n): one row per unit, month and offence.
+def page_counts(bodies: DataFrame, subtotals=catalog.SUBTOTAL_LABELS, grouped_counts: bool = False) -> DataFrame:
+    """(fecha, cut_comuna, delito, delito_n, anio, page_id): the counts of every page by month and offence.
 
     Counts are read as plain numbers ('1.234' is 1.234).  ``grouped_counts``
     reads them with '.' as thousands grouping instead ('1.234' is 1234).
     """
-    grids = page_grids(chosen_pages(pages, preset, status), keep=("page_id", "cut_comuna", "anio"))
-    long = unpivot_grid(grids)
+    long = unpivot_grid(page_grids(bodies, keep=("page_id", "cut_comuna", "anio")))
     kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
     return kept.select(
         month_start_date("anio", "mes").alias("fecha"),
@@ -162,9 +167,16 @@ def monthly_counts(pages: DataFrame, preset: str = catalog.DEFAULT_PRESET,
         F.col("delitos").alias("delito"),
         (parse_locale_number("cifra") if grouped_counts else cast_numeric_lenient("cifra"))
         .alias("delito_n"),
+        "anio", "page_id",
     )
 
 
+def monthly_counts(pages: DataFrame, preset: str = catalog.DEFAULT_PRESET,
+                   status: DataFrame | None = None, **options) -> DataFrame:
+    """(fecha, cut_comuna, delito, delito_n): ``page_counts`` of the page that counts for each unit."""
+    return page_counts(chosen_pages(pages, preset, status), **options).drop("anio", "page_id")
+
+
 def monthly_fact(pages: DataFrame, comunas: DataFrame, preset: str = catalog.DEFAULT_PRESET,
                  **options) -> DataFrame:
     """The tidy monthly crime fact, unsorted: ``monthly_counts`` with the commune dimension."""
@@ -181,37 +193,84 @@ def rejected_pages(pages: DataFrame, preset: str = catalog.DEFAULT_PRESET) -> Da
 
 @dataclass
 class CrimeOutputs:
-    fact_path: str
-    rejected_path: str
+    """Paths of the tables that one run writes."""
 
+    fact: str
+    rejected: str
+    status: str
+    comunas: str
 
-def write_monthly_fact(pages: DataFrame, comunas: DataFrame, out_dir: str,
-                       preset: str = catalog.DEFAULT_PRESET) -> CrimeOutputs:
-    """Write fetch status, rejected pages and the fact as Parquet in overwrite mode.
+    @classmethod
+    def below(cls, folder: str) -> CrimeOutputs:
+        return cls(*(f"{folder}/{t}" for t in ("fact", "rejected", "fetch_status", "comunas")))
 
-    Jobs pass a folder made in the same run, so nothing older is removed.
+
+def write_fact(fact: DataFrame, comunas: DataFrame, paths: CrimeOutputs) -> None:
+    """Write the fact, and the dimension it was joined to.
 
     Rows are sorted by commune and month within each file so that Parquet
     statistics let readers skip row groups by commune.
     """
-    spark = pages.sparkSession
-    fact_path, rejected_path = f"{out_dir}/crime_monthly", f"{out_dir}/crime_rejected"
-    status_path = f"{out_dir}/fetch_status"
+    fact.sortWithinPartitions("cut_comuna", "fecha").write.parquet(paths.fact)
+    comunas.write.parquet(paths.comunas)
+
+
+def write_monthly_fact(pages: DataFrame, comunas: DataFrame, version: str,
+                       preset: str = catalog.DEFAULT_PRESET) -> CrimeOutputs:
+    """Write fetch status, rejected pages, dimension and fact as Parquet below a new folder."""
+    paths = CrimeOutputs.below(version)
     # The status of every fetch is computed once, from the bodies, and stored;
     # the rejects and the choice of pages both read the stored narrow table.
-    fetch_status(pages.where(F.col("preset") == F.lit(preset))).write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-    status.where(F.col("status") != F.lit(OK)).write.mode("overwrite").parquet(rejected_path)
-    (monthly_fact(pages, comunas, preset, status=status)
-     .sortWithinPartitions("cut_comuna", "fecha")
-     .write.mode("overwrite").parquet(fact_path))
-    return CrimeOutputs(fact_path, rejected_path)
+    fetch_status(pages.where(F.col("preset") == F.lit(preset))).write.parquet(paths.status)
+    status = pages.sparkSession.read.parquet(paths.status)
+    status.where(F.col("status") != F.lit(OK)).write.parquet(paths.rejected)
+    write_fact(monthly_fact(pages, comunas, preset, status=status), comunas, paths)
+    return paths
+
+
+def publish_monthly_fact(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         preset: str = catalog.DEFAULT_PRESET) -> CrimeOutputs:
+    """Build the fact and make it what readers of ``folder`` see, in place of earlier output."""
+    folder = folder or output_folder(spark)
+    version = releases.new_version(folder)
+    paths = write_monthly_fact(read_table(spark, tables_dir, "crime_pages"), read_comunas(spark, tables_dir),
+                               version, preset)
+    releases.publish(spark, folder, version, preset)
+    return paths
+
+
+def output_folder(spark: SparkSession, name: str = "crime_monthly") -> str:
+    """Where an output is published unless the caller names a folder."""
+    return f"{work_root(spark)}/{name}"
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
+def published_fact(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """The newest published crime fact, whole, ordered by commune and month."""
+    version = releases.current_version(spark, folder or output_folder(spark))
+    return order_fact(read_fact(spark, CrimeOutputs.below(version).fact))
+
+
+# Codes of one name that a scan filters by; of a name with more, all files are read.
+MOST_CODES = 1000
+
+
+def fact_of_commune(spark: SparkSession, paths: CrimeOutputs, comuna: str) -> DataFrame:
+    """The fact's rows of one commune, by exact name.
+
+    The fact is laid out by code, so the name's codes are looked up first and let
+    the scan skip all other communes.
+    """
+    named = F.col("comuna") == F.lit(comuna)
+    codes = [r[0] for r in spark.read.parquet(paths.comunas).where(named).select("cut_comuna").distinct()
+             .limit(MOST_CODES + 1).collect()]
+    rows = read_fact(spark, paths.fact).where(named)
+    return rows if len(codes) > MOST_CODES else rows.where(F.col("cut_comuna").isin(codes))
+
+
 def order_fact(fact: DataFrame) -> DataFrame:
     """Order by commune then month, nulls last; offence and count only spread
     a hot commune over several range partitions."""
@@ -221,12 +280,9 @@ def order_fact(fact: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def crime_monthly(spark: SparkSession, tables_dir: str,
-                  preset: str = catalog.DEFAULT_PRESET, out_root: str | None = None) -> DataFrame:
-    """Build, write and read back the monthly crime fact, ordered."""
-    out_dir = fresh_path(spark, "crime", out_root)
-    pages = read_table(spark, tables_dir, "crime_pages")
-    outputs = write_monthly_fact(pages, read_comunas(spark, tables_dir), out_dir, preset)
-    return order_fact(read_fact(spark, outputs.fact_path))
+                  preset: str = catalog.DEFAULT_PRESET, folder: str | None = None) -> DataFrame:
+    """Build and publish the monthly crime fact; return it as read back, ordered."""
+    return order_fact(read_fact(spark, publish_monthly_fact(spark, tables_dir, folder, preset).fact))
 
 
 def crime_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,28 +293,25 @@ def crime_latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_fetch(fetch_status(read_table(spark, tables_dir, "crime_pages")))
 
 
-def crime_raw_archive(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Archive every distinct fetch, failures included, gzip Parquet by year."""
-    path = fresh_path(spark, "crime-archive", out_root)
-    pages = read_table(spark, tables_dir, "crime_pages")
-    (pages.distinct()
-     .sortWithinPartitions("anio")
-     .write.mode("overwrite").option("compression", "gzip")
-     .partitionBy("anio").parquet(path))
-    back = spark.read.parquet(path)
-    return back.select("page_id", "cut_comuna", F.col("anio").cast("int"), "preset",
-                       "fetched_at", "html")
+def crime_raw_archive(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish every distinct fetch, failures included, as gzip Parquet by year; return it as read back."""
+    folder = folder or output_folder(spark, "crime_raw_archive")
+    version = releases.new_version(folder)
+    (without_copies(read_table(spark, tables_dir, "crime_pages"), "page_id")
+     .write.option("compression", "gzip").partitionBy("anio").parquet(version))
+    releases.publish(spark, folder, version)
+    return published_archive(spark, version)
+
+
+def published_archive(spark: SparkSession, version: str) -> DataFrame:
+    return (spark.read.parquet(version)
+            .select("page_id", "cut_comuna", F.col("anio").cast("int"), "preset", "fetched_at", "html"))
 
 
 def crime_commune_review(spark: SparkSession, tables_dir: str, comuna: str = "Centro Capital",
-                         fact_path: str | None = None) -> DataFrame:
-    """Rows of one commune, by exact name, from the written crime fact."""
-    if fact_path is None:
-        out_dir = fresh_path(spark, "crime")
-        outputs = write_monthly_fact(read_table(spark, tables_dir, "crime_pages"),
-                                     read_comunas(spark, tables_dir), out_dir)
-        fact_path = outputs.fact_path
-    return read_fact(spark, fact_path).where(F.col("comuna") == F.lit(comuna))
+                         folder: str | None = None) -> DataFrame:
+    """Build and publish the crime fact, then show one commune's rows, by exact name, as written."""
+    return fact_of_commune(spark, publish_monthly_fact(spark, tables_dir, folder), comuna)
 
 
 def html_first_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,138 +1,69 @@
 """Crime portal archive as a stream: fetch monitoring and the upserted fact.
 
 Both jobs read ``crime_pages`` with Structured Streaming, in file arrival
-order, and keep their progress and state in a checkpoint folder below the
-shared work root, so that a restarted run resumes without losing or
-double-counting fetches.  Late rows (older ``fetched_at`` than rows already
-seen) are handled by the state itself, not by a watermark, because every
-fetch must count however late it lands.
+order, and keep their offsets in a checkpoint folder below the shared work
+root, so that a restarted run resumes without losing or double-counting
+fetches.  What they know of earlier fetches lies in narrow files per
+micro-batch, not in streaming state: no page body is kept or moved for it, and
+its size in memory does not depend on the history.  No watermark drops late
+rows, because every fetch must count however late it lands.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from munitab import catalog
-from munitab.functions.columns import cast_numeric_lenient, month_start_date, unix_day
-from munitab.operators.markup import page_grids
-from munitab.operators.tables import join_dimension, latest_per_key
-from munitab.plans.crime import FACT_COLUMNS, FETCH_COLUMNS, OK, order_fact, status_column, unpivot_grid
+from munitab.functions.columns import unix_day
+from munitab.operators.tables import join_dimension
+from munitab.plans.crime import FACT_COLUMNS, FETCH_COLUMNS, OK, order_fact, page_counts, status_column
 from munitab.session import fresh_path
 from munitab.sources.landed import read_comunas, stream_table
+from munitab.streaming.page_store import PageStore, read_or_empty, run_available
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("n_fetches", T.LongType()),
-])
+FETCHES = "page_id bigint, cut_comuna bigint, anio int, preset string, fetched_at timestamp, status string"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def store_fetches(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write the fetches of a micro-batch with their status, without bodies, and read them back."""
+    path = f"{folder}/batch_id={batch_id}"
+    (batch.select(*FETCH_COLUMNS, status_column().alias("status")).distinct()
+     .write.mode("overwrite").parquet(path))
+    return batch.sparkSession.read.schema(FETCHES).parquet(path)
 
 
 # ------------------------------------------------------------------ monitoring
 
-def fetch_outcomes(stream: DataFrame) -> DataFrame:
-    """Streaming count of distinct fetches per UTC day and status.
-
-    Copies of a fetch share its page_id and are dropped by streaming
-    de-duplication; its state holds one key per fetch.
-    """
-    rows = stream.select("page_id", unix_day("fetched_at").alias("day"),
-                         status_column().alias("status"))
-    return (rows.dropDuplicates(["page_id"])
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """Number of distinct fetches per UTC day and status; copies of a fetch share its page_id."""
+    return (fetches.select("page_id", unix_day("fetched_at").alias("day"), "status").distinct()
             .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_fetches")))
 
 
 def crime_fetch_outcomes_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                max_files: int | None = None) -> DataFrame:
-    """Run (or resume) the daily outcome counts over the archive and read the result.
+    """Run (or resume) the collection of fetch outcomes and count them by day.
 
-    The aggregate is small (days x statuses); each micro-batch overwrites the
-    result table with the complete counts, so a replayed batch is harmless.
+    Each micro-batch stores its fetches under its id, so that a repeated one
+    writes the same files; copies that land in different ones are left out when
+    counting.
     """
-    out_dir = out_dir or fresh_path(spark, "fetch-outcomes")
-    result = f"{out_dir}/result"
-    counts = fetch_outcomes(stream_table(spark, tables_dir, "crime_pages", max_files))
+    folder = f"{out_dir or fresh_path(spark, 'fetch-outcomes')}"
+    stream = stream_table(spark, tables_dir, "crime_pages", max_files)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        store_fetches(batch, f"{folder}/fetches", batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/_checkpoint")
-    return _read_or_empty(spark, result, OUTCOME_SCHEMA).select("day", "status", "n_fetches")
+    run_available(stream.writeStream.foreachBatch(keep), f"{folder}/_checkpoint")
+    return fetch_outcomes(read_or_empty(spark, f"{folder}/fetches", FETCHES))
 
 
 # ------------------------------------------------------------------ upserted fact
 
-POINTER_SCHEMA = T.StructType([
-    T.StructField("cut_comuna", T.LongType()),
-    T.StructField("anio", T.IntegerType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-])
-STORED_FACT_SCHEMA = T.StructType([
-    T.StructField("fecha", T.DateType()),
-    T.StructField("cut_comuna", T.LongType()),
-    T.StructField("delito", T.StringType()),
-    T.StructField("delito_n", T.DoubleType()),
-    T.StructField("anio", T.IntegerType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-REJECTED_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("cut_comuna", T.LongType()),
-    T.StructField("anio", T.IntegerType()),
-    T.StructField("preset", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-])
-
-
-def best_pages(stream: DataFrame, preset: str) -> DataFrame:
-    """Streaming best ok page per (commune, year): greatest (fetched_at, page_id).
-
-    The state keeps one page per unit; in update mode a micro-batch emits
-    only the units it touched.
-    """
-    ok = (stream.where(F.col("preset") == F.lit(preset))
-          .where(status_column() == F.lit(OK)))
-    return ok.groupBy("cut_comuna", "anio").agg(
-        F.max(F.struct("fetched_at", "page_id", "html")).alias("best"))
-
-
-def _fact_rows(pages: DataFrame, subtotals=catalog.SUBTOTAL_LABELS) -> DataFrame:
-    grids = page_grids(pages, keep=("page_id", "cut_comuna", "anio"))
-    long = unpivot_grid(grids)
-    kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
-    return kept.select(month_start_date("anio", "mes").alias("fecha"), "cut_comuna",
-                       F.col("delitos").alias("delito"),
-                       cast_numeric_lenient("cifra").alias("delito_n"), "anio", "page_id")
-
-
-def current_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Merge on read: each unit's rows from the batch that stored its best page."""
-    pointers = _read_or_empty(spark, f"{out_dir}/units", POINTER_SCHEMA)
-    current = latest_per_key(pointers, ["cut_comuna", "anio"], ["fetched_at", "page_id", "batch_id"])
-    keys = current.select("cut_comuna", "anio", F.col("latest.page_id").alias("page_id"),
-                          F.col("latest.batch_id").alias("batch_id"))
-    facts = _read_or_empty(spark, f"{out_dir}/facts", STORED_FACT_SCHEMA)
-    return facts.join(keys, ["cut_comuna", "anio", "page_id", "batch_id"], "left_semi")
+def fact_store(folder: str) -> PageStore:
+    return PageStore(folder, "cut_comuna bigint, anio int",
+                     "fecha date, cut_comuna bigint, delito string, delito_n double, anio int, page_id bigint")
 
 
 def crime_monthly_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -140,36 +71,21 @@ def crime_monthly_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
                          max_files: int | None = None) -> DataFrame:
     """Run (or resume) the upserted monthly crime fact and read it, ordered.
 
-    Each micro-batch receives the units whose best page changed, parses
-    those pages and writes their rows and a pointer under the batch id
-    (overwriting, so a replayed batch writes the same files).  Readers take,
-    per unit, the rows of the newest pointer; older or failed pages never
-    replace them.  Rejected fetches go to their own table through a file
-    sink with exactly-once commits.
+    A unit's rows come from its usable page with the greatest fetched_at (ties to
+    the larger page_id) of all that have landed; older or failed pages never
+    replace them.  Rejected fetches are kept with their status.
     """
-    out_dir = out_dir or fresh_path(spark, "crime-stream")
-    stream = stream_table(spark, tables_dir, "crime_pages", max_files)
+    folder = out_dir or fresh_path(spark, "crime-stream")
+    store = fact_store(f"{folder}/fact")
+    stream = stream_table(spark, tables_dir, "crime_pages", max_files).where(F.col("preset") == F.lit(preset))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        chosen = batch.select("cut_comuna", "anio", F.col("best.page_id").alias("page_id"),
-                              F.col("best.fetched_at").alias("fetched_at"),
-                              F.col("best.html").alias("html")).persist()
-        (_fact_rows(chosen.select("page_id", "cut_comuna", "anio", "html"))
-         .write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}"))
-        (chosen.select("cut_comuna", "anio", "page_id", "fetched_at")
-         .write.mode("overwrite").parquet(f"{out_dir}/units/batch_id={batch_id}"))
-        chosen.unpersist()
-
-    _run(best_pages(stream, preset).writeStream.outputMode("update").foreachBatch(upsert),
-         f"{out_dir}/_checkpoint_fact")
-
-    rejected = (stream.where(F.col("preset") == F.lit(preset))
-                .select(*FETCH_COLUMNS, status_column().alias("status"))
-                .where(F.col("status") != F.lit(OK)))
-    _run(rejected.writeStream.format("parquet").option("path", f"{out_dir}/rejected"),
-         f"{out_dir}/_checkpoint_rejected")
-
-    fact = join_dimension(current_fact(spark, out_dir).drop("anio", "page_id", "batch_id"),
+        fetched = store_fetches(batch, f"{folder}/fetches", batch_id)
+        store.add(fetched.where(F.col("status") == F.lit(OK)), batch, batch_id, page_counts)
+
+    run_available(stream.writeStream.foreachBatch(upsert), f"{folder}/_checkpoint")
+    store.compact(spark)
+    fact = join_dimension(store.rows(spark).select("fecha", "cut_comuna", "delito", "delito_n"),
                           read_comunas(spark, tables_dir)
                           .select("cut_comuna", "comuna", "cut_region", "region"), how="left")
     return order_fact(fact.select(*FACT_COLUMNS))
@@ -177,4 +93,5 @@ def crime_monthly_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def rejected_fetches(spark: SparkSession, out_dir: str) -> DataFrame:
     """Distinct rejected fetches set aside by the streaming fact."""
-    return _read_or_empty(spark, f"{out_dir}/rejected", REJECTED_SCHEMA).distinct()
+    fetches = read_or_empty(spark, f"{out_dir}/fetches", FETCHES).select(*FETCH_COLUMNS, "status")
+    return fetches.where(F.col("status") != F.lit(OK)).distinct()

@@ -1,64 +1,27 @@
 """Portal pages as a stream: keep the download manifest current.
 
-Pages land in any order.  A streaming aggregate keeps, per URL, its newest
-fetch with a body; each micro-batch extracts the links of the URLs whose page
-changed and stores them under the batch id.  The manifest is then derived
-from the links of every URL's current page, so a resource page that landed
-before its index page contributes as soon as the index page arrives, and a
-newer fetch of a URL replaces what the older one contributed.
+Pages land in any order.  Each micro-batch extracts the links of the URLs for
+which it brought a newer page and stores them; no page body is kept.  The
+manifest is then derived from the links of every URL's current page, so a
+resource page that landed before its index page contributes as soon as the
+index page arrives, and a newer fetch of a URL replaces what the older one
+contributed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from munitab import catalog
 from munitab.operators.markup import page_links
-from munitab.operators.tables import latest_per_key
 from munitab.plans.portal import followed_from_links, manifest
 from munitab.session import fresh_path
 from munitab.sources.landed import stream_table
+from munitab.streaming.page_store import PageStore, run_available
 
-POINTER_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-])
-LINK_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("link_no", T.IntegerType()),
-    T.StructField("href", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
 
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def newest_pages(stream: DataFrame) -> DataFrame:
-    """Streaming newest fetch with a body per URL; state holds one page per URL."""
-    return (stream.where(F.col("html").isNotNull())
-            .groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("best")))
-
-
-def current_links_from_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(url, page_id, link_no, href) of each URL's current page, from stored batches."""
-    pointers = _read_or_empty(spark, f"{out_dir}/pages", POINTER_SCHEMA)
-    current = latest_per_key(pointers, ["url"], ["fetched_at", "page_id", "batch_id"])
-    keys = current.select("url", F.col("latest.page_id").alias("page_id"),
-                          F.col("latest.batch_id").alias("batch_id"))
-    links = _read_or_empty(spark, f"{out_dir}/links", LINK_SCHEMA)
-    return links.join(keys, ["page_id", "batch_id"]).select("url", "page_id", "link_no", "href")
+def link_store(folder: str) -> PageStore:
+    return PageStore(folder, "url string", "page_id bigint, link_no int, href string")
 
 
 def portal_links_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -66,20 +29,12 @@ def portal_links_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         max_files: int | None = None) -> DataFrame:
     """Run (or resume) link extraction over arriving pages; return the current manifest."""
     out_dir = out_dir or fresh_path(spark, "portal-stream")
-    stream = stream_table(spark, tables_dir, "portal_pages", max_files)
+    store = link_store(f"{out_dir}/links")
+    stream = stream_table(spark, tables_dir, "portal_pages", max_files).where("html is not null")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select("url", F.col("best.page_id").alias("page_id"),
-                             F.col("best.fetched_at").alias("fetched_at"),
-                             F.col("best.html").alias("html")).persist()
-        (page_links(pages.select("page_id", "html"))
-         .write.mode("overwrite").parquet(f"{out_dir}/links/batch_id={batch_id}"))
-        (pages.select("url", "page_id", "fetched_at")
-         .write.mode("overwrite").parquet(f"{out_dir}/pages/batch_id={batch_id}"))
-        pages.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch.select("url", "page_id", "fetched_at"), batch, batch_id, page_links)
 
-    query = (newest_pages(stream).writeStream.outputMode("update").foreachBatch(store)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return manifest(followed_from_links(current_links_from_store(spark, out_dir), base), folder)
+    run_available(stream.writeStream.foreachBatch(add), f"{out_dir}/_checkpoint")
+    store.compact(spark)
+    return manifest(followed_from_links(store.rows(spark).select("url", "page_id", "link_no", "href"), base), folder)
