@@ -22,6 +22,7 @@ from munitab.operators.distribution import histogram
 from munitab.operators.tables import join_dimension, latest_id_per_key
 from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_comunas, read_table
+from munitab.sources.large_csv import read_large_files
 
 # Columns of the published files, by header name; any others are kept in a map.
 WASTE_COLUMNS = (
@@ -63,6 +64,11 @@ def csv_rows(files: DataFrame) -> DataFrame:
     return file_records(selected_texts(files), WASTE_COLUMNS)
 
 
+def folder_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``csv_rows`` of downloaded files that lie below ``folder``, however large one of them is."""
+    return read_large_files(spark, folder, WASTE_COLUMNS, f"*{catalog.WASTE_FILE_MARK}*.csv")
+
+
 def typed_records(rows: DataFrame) -> DataFrame:
     return rows.select(
         "file_path", "record_no", "id_comuna",
