@@ -19,6 +19,8 @@ DEFAULT_PRESET = "incivilidades y robos"
 # monthly fact drops them (exact label match).  "Robo frustrado" is requested
 # both as group and as offence and is deliberately kept.
 SUBTOTAL_LABELS = ("Delitos de mayor connotación social", "Incivilidades")
+# Label of a group of attempted offences, which belongs to neither of the above.
+ATTEMPTS_LABEL = "Robo frustrado"
 
 # Month names in the portal's header row, January to December.
 SPANISH_MONTHS = (

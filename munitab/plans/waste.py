@@ -9,7 +9,7 @@ communes and classifies each treatment as recovery or disposal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab import catalog
@@ -126,8 +126,36 @@ def repaired_codes(rows: DataFrame, comunas: DataFrame) -> DataFrame:
         F.when(F.col("n") == 1, F.col("code")).alias("cut_comuna"), "toneladas")
 
 
+def names_in_use(rows: DataFrame, indicators: DataFrame, comunas: DataFrame) -> DataFrame:
+    """(cut_comuna, nombre, listed, n_waste, n_indicators, toneladas) for codes without a name.
+
+    ``nombre`` is every name that waste records or indicator rows use with the code,
+    as in ``name_key``; ``listed`` tells whether the dimension has the code at all.
+    """
+    def used(code: str, name: str, source: DataFrame, **columns: Column) -> DataFrame:
+        return source.select(whole_number_key(code).alias("cut_comuna"), name_key(name).alias("nombre"),
+                             *(c.alias(n) for n, c in columns.items()))
+
+    one, none = F.lit(1), F.lit(0)
+    seen = used("id_comuna", "comuna", rows, n_waste=one, n_indicators=none,
+                toneladas=parse_locale_number("cantidad_toneladas")).union(
+        used("code", "municipality", indicators, n_waste=none, n_indicators=one, toneladas=F.lit(None).cast("double")))
+    codes = (comunas.groupBy("cut_comuna").agg(F.max(F.col("comuna").isNotNull()).alias("named"), F.lit(True).alias("listed")))
+    return (seen.where("cut_comuna is not null and nombre <> ''").groupBy("cut_comuna", "nombre")
+            .agg(*(F.sum(c).alias(c) for c in ("n_waste", "n_indicators", "toneladas")))
+            .join(codes, "cut_comuna", "left").where(~F.coalesce("named", F.lit(False)))
+            .select("cut_comuna", "nombre", F.coalesce("listed", F.lit(False)).alias("listed"), "n_waste", "n_indicators",
+                    "toneladas"))
+
+
 # ------------------------------------------------------------------ jobs
 
+def commune_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names proposed for commune codes that the dimension does not name, so their tonnes can be regained."""
+    return names_in_use(waste_csv_rows(spark, tables_dir), read_table(spark, tables_dir, "indicator_values"),
+                        read_comunas(spark, tables_dir))
+
+
 def waste_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_rows(read_table(spark, tables_dir, "waste_files"))
 
