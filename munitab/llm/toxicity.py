@@ -37,6 +37,9 @@ CAUTION = 3.0
 # Bands of sketch values by which likely copies of a training text are found, and
 # values in each: a copy at the limit of similarity shares none once in 2,000 cases.
 BANDS, ROWS = 20, 4
+# Texts of each label that are learnt from, about; with 16 bytes for each, every
+# executor can hold which they are.
+TRAINED = 200_000
 # Words that one task counts before it passes them on.
 HELD = 500_000
 # Bits of the table by which clean texts leave out most words that no toxic text has.
@@ -146,13 +149,14 @@ def character_counts(docs: DataFrame) -> np.ndarray:
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
-        for doc_ids, texts in text_slices(batches):
+        for labels, texts in text_slices(batches, "label"):
             sets = list(shingle_sets(texts))
             values = [sketch(s, BANDS * ROWS) if len(s) else np.empty(0, np.uint64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(map(set_print, sets), pa.binary()),
+                [pa.array([x["doc_id"] for x in labels], pa.int64()), pa.array([x["toxic"] for x in labels], pa.int32()),
+                 pa.array(map(set_print, sets), pa.binary()),
                  pa.array([band_keys(v, BANDS) if len(v) else [] for v in values], pa.list_(pa.int64())),
-                 pa.array(map(signature, values), pa.binary())], ["doc_id", "print", "bands", "signature"])
+                 pa.array(map(signature, values), pa.binary())], ["doc_id", "toxic", "print", "bands", "signature"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +175,12 @@ def without_copies(labelled: DataFrame) -> DataFrame:
     toxic.  A text goes only if its full shingle set equals, or is as similar as
     near duplicates are to, that of a text of its label with a smaller doc_id;
     texts that merely share a passage stay.  Full sets are read only for pairs
-    whose short signatures agree well enough.
+    whose short signatures agree well enough.  Training texts are of bounded
+    number, so their ids go to where the texts are read, not the other way.
     """
     checkpointing(labelled.sparkSession)
-    rows = (labelled.select("doc_id", "text")
-            .mapInArrow(_banded, "doc_id bigint, print binary, bands array<bigint>, signature binary")
-            .join(labelled.select("doc_id", "toxic"), "doc_id"))
+    rows = (labelled.select(F.struct("doc_id", F.col("toxic").cast("int").alias("toxic")).alias("label"), "text")
+            .mapInArrow(_banded, "doc_id bigint, toxic int, print binary, bands array<bigint>, signature binary"))
     distinct = (rows.groupBy("toxic", "print").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
                 .select("toxic", "first.*").checkpoint())
     banded = distinct.select("toxic", "doc_id", F.explode("bands").alias("key"))
@@ -187,9 +191,10 @@ def without_copies(labelled: DataFrame) -> DataFrame:
              .select("a", F.col("doc_id").alias("b")).distinct()
              .join(signs.toDF("a", "x"), "a").join(signs.toDF("b", "y"), "b")
              .mapInArrow(_alike, "a bigint, b bigint").checkpoint())
-    copies = verified(pairs, labelled).select(F.col("b").alias("doc_id"))
-    kept = distinct.select("doc_id").join(copies, "doc_id", "left_anti")
-    return labelled.join(kept, "doc_id", "left_semi")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    copies = verified(pairs, labelled.join(F.broadcast(paired), "doc_id", "left_semi")).select(F.col("b").alias("doc_id"))
+    kept = distinct.select("doc_id").join(copies, "doc_id", "left_anti").checkpoint()
+    return labelled.join(F.broadcast(kept), "doc_id", "left_semi")
 
 
 def _cautious_share(bad: Column, n: Column) -> Column:
@@ -241,25 +246,39 @@ def mark_counts(texts: DataFrame, counts: np.ndarray, seen: np.ndarray | None =
             .groupBy("mark").agg(F.sum("n").alias("n")))
 
 
-def learn_toxicity(labelled: DataFrame, counts: np.ndarray) -> dict[str, float]:
+def training_labels(labels: DataFrame, most: int = TRAINED) -> tuple[DataFrame, float]:
+    """(labels to learn from, how much rarer clean ones are among them than among all).
+
+    Of each label, about ``most`` are taken by a hash of their doc_id, all if there
+    are no more.  Both labels keep their relative weight by the second value.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = {toxic: min(1.0, most / counts.get(toxic, 1)) for toxic in (0, 1)}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return labels.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])), share[0] / share[1]
+
+
+def learn_toxicity(labelled: DataFrame, counts: np.ndarray, clean_share: float = 1.0) -> dict[str, float]:
     """Evidence of words and word starts for a toxic text, from (doc_id, text, toxic).
 
     Evidence is a cautious estimate (a lower confidence bound) of the share of
     toxic texts among those that contain the word.  Every word whose evidence is
     high enough is learnt, however rare it is beside others.  Words that would
     miss the limit even without any clean text are not looked up in clean texts.
+    ``clean_share`` tells how much rarer clean texts are here than in the corpus.
     Rows without text or label are ignored.
     """
-    checkpointing(labelled.sparkSession)
-    labelled = without_copies(labelled.where("text is not null and toxic is not null")).checkpoint()
+    labelled = without_copies(labelled.where("text is not null and toxic is not null"))
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    sizes[0] = sizes.get(0, 0) / clean_share
     least = max(2 * sizes.get(1, 0) / max(1, sum(sizes.values())), MIN_SCORE)
     bad = F.col("bad")
     toxic = (mark_counts(labelled.where("toxic = 1"), counts).withColumnRenamed("n", "bad")
              .where(_cautious_share(bad, bad) > least).checkpoint())
     clean = mark_counts(labelled.where("toxic = 0"), counts, _seen_table(toxic))
     rows = (toxic.join(clean, "mark", "left")
-            .select("mark", _cautious_share(bad, bad + F.coalesce("n", F.lit(0))).alias("evidence"))
+            .select("mark", _cautious_share(bad, bad + F.coalesce("n", F.lit(0)) / clean_share).alias("evidence"))
             .where(F.col("evidence") > least).collect())
     return {r["mark"]: r["evidence"] for r in rows}
 
@@ -295,9 +314,9 @@ def held_out() -> Column:
 def toxic_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for all documents, learnt from labelled ones."""
     counts = character_counts(docs)
-    labelled = docs.select("doc_id", "text").where(~held_out()).join(
-        labels.select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, counts, learn_toxicity(labelled, counts))
+    chosen, clean_share = training_labels(labels.where(~held_out()))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    scored = score_toxicity(docs, counts, learn_toxicity(labelled, counts, clean_share))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
 

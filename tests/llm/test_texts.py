@@ -206,3 +206,12 @@ def test_languages_are_learnt_from_repeated_texts(spark):
     rows = [(lang, text) for lang, text in texts for _ in range(4000)] + [(None, "x"), ("en", None), ("en", "")]
     model = languages.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
     assert model.predict([t for _, t in texts] + ["½ ² Ⅷ", None])[0] == ["en", "de", "fr", "und", "und"]
+
+
+def test_training_labels_are_bounded_and_keep_their_weight(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "if(id % 30 = 0, 1, 0) as toxic", "1 as quality")
+    chosen, clean_share = toxicity.training_labels(labels, 2000)
+    counts = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    assert counts[1] == 1000 and 1800 < counts[0] < 2200
+    assert counts[0] / clean_share == pytest.approx(29_000, rel=0.1)
+    assert toxicity.training_labels(labels.limit(0))[0].count() == 0
