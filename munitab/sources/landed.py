@@ -6,8 +6,6 @@ selected by name so that projections reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,17 +96,14 @@ def read_dimension_csv(spark: SparkSession, path: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table as a stream of its Parquet files, in arrival order.
 
-    A table that is a folder of files is read as that folder; a table landed
-    as one file is picked out of its parent folder by name.
+    A table may be one file or a folder of files.  A stream takes a plain path for a
+    folder only; a pattern, here one that fits nothing else, may also name a file.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = "://" not in path or path.startswith("file:")
-    if local and os.path.isfile(path.removeprefix("file:")):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_download_folder(spark: SparkSession, folder: str, glob: str = "*",

@@ -87,6 +87,14 @@ def test_forecast_is_blind_to_the_year_it_is_tried_on(spark, odd):
     assert tried(crime_forecast.forecast(other).collect()) == tried(rows)
 
 
+def test_forecast_of_series_that_begin_late(spark):
+    rows = [(1, "x", dt.date(2020, 12, 1), 5.0), (2, "x", dt.date(2010, 1, 1), 3.0), (3, "x", dt.date(2020, 1, 1), None)]
+    found = crime_forecast.forecast(spark.createDataFrame(rows, "cut_comuna bigint, delito string, fecha date, delito_n double"))
+    assert sorted({(r.cut_comuna, r.fecha.year, r.expected_n) for r in found.collect()}) == [
+        (1, 2020, 0.0), (1, 2021, 5.0), (2, 2020, 3.0), (2, 2021, 3.0)]
+    assert crime_forecast.forecast(spark.createDataFrame([], "cut_comuna bigint, delito string, fecha date, delito_n double")).count() == 0
+
+
 def test_forecast_follows_seasons_where_there_are_any(spark):
     # Made-up counts: 100 every July, else 1.
     rows = [(1, "x", dt.date(2015 + m // 12, m % 12 + 1, 1), 100.0 if m % 12 == 6 else 1.0) for m in range(60)]

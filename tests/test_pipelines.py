@@ -338,3 +338,28 @@ def test_waste_fact_from_a_download_folder(spark):
     assert fact == [(2015, 13402, "Compostaje", 1234.5, "Buin"),
                     (2016, 5602, "Relleno", 12.5, "Algarrobo"),
                     (2016, 5602, "Relleno", 12.5, "Algarrobo bis")]
+
+
+def test_reports_on_the_made_up_waste_files(spark):
+    d = _tables(spark, comunas=_comunas(spark), waste_files=_waste_files(spark))
+    labels = sorted(map(tuple, waste.waste_treatment_labels(spark, d).select(
+        "tratamiento", "tipo_tratamiento", "n_records", "toneladas").collect()))
+    # Commune 5602 is listed twice, so its record counts twice.
+    assert labels == [("Compostaje", "Valorización", 1, 1234.5), ("No reciclable", "Valorización", 1, 0.5),
+                      ("RECICLAJE", "Eliminación", 2, 25.5), ("Valorización energética", "Eliminación", 1, -3.5)]
+    review = waste.waste_commune_review(spark, d, comuna="Buin", year=2017).collect()
+    assert sorted((r.cut_comuna, r["año"], r.toneladas) for r in review) == [(13402, 2017, -3.5), (13402, 2017, 0.5)]
+    assert sorted(map(tuple, waste.approx_waste_quantiles(spark, d).collect())) == [
+        (5, "Eliminación", 2, 12.75, 12.75, 12.75), (13, "Eliminación", 1, -3.5, -3.5, -3.5),
+        (13, "Valorización", 2, 0.5, 1234.5, 1234.5)]
+
+
+def test_crime_cells_by_commune_name(spark):
+    from munitab.plans import crime_reports
+
+    d = _tables(spark, comunas=_comunas(spark), crime_pages=_crime_pages(spark))
+    cells = crime_reports.crime_by_commune_name(spark, d, comuna=" ESTACIÓN central ").collect()
+    assert {(r.cut_comuna, r["año"], r.region) for r in cells} == {(13106, 2020, "Metropolitana")}
+    assert sorted((r.delitos, r.mes, r.cifra) for r in cells if r.delitos == "Incivilidades") == [
+        ("Incivilidades", "Enero", "9"), ("Incivilidades", "Febrero", "4")]
+    assert len(cells) == 6
