@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import by_group, text_slices
+from munitab.llm.classes import in_parts
 from munitab.llm.components import connected_components
 from munitab.session import checkpointing
 
@@ -315,9 +316,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = docs.mapInArrow(
         _sketched, "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>,"
                    " signature binary").checkpoint()
-    first = (sketched.where("print is not null").groupBy("print")
-             .agg(F.min("doc_id").alias("first_id")))
-    distinct = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    rows, parts = in_parts(sketched.select("doc_id", "n_shingles", "print"), "doc_id", ["print"])
+    parts = parts.select("print", "part", "first_id").checkpoint()
+    distinct = sketched.join(parts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     signs = distinct.select("doc_id", "n_shingles", "signature")
     banded = distinct.select("doc_id", F.explode("bands").alias("key"))
     shared = (banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n"))
@@ -328,8 +329,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = verified(star, docs).checkpoint()
     links = links.union(_missing_links(members, links, signs, docs)).checkpoint()
     groups = connected_components(links).withColumnRenamed("id", "first_id")
-    return (sketched.select("doc_id", "n_shingles", "print").join(first, "print", "left")
-            .join(groups, "first_id", "left")
+    return (rows.join(parts.join(groups, "first_id", "left"), ["print", "part"], "left")
             .withColumn("component_id", F.coalesce("component_id", "first_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     (F.col("component_id") == F.col("doc_id")).alias("kept")))

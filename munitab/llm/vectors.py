@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munitab.llm.batches import by_group
+from munitab.llm.classes import in_parts
 from munitab.llm.components import connected_components
 from munitab.session import checkpointing
 
@@ -54,20 +55,21 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["vec_id", "label", "vector", "cells"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
-    """Per pair of blocks: ids, whether each stands in block ``i``, their links, one block only."""
+def _blocks(batches: Iterator[pa.RecordBatch]
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bool]]:
+    """Per pair of blocks: ids, copies of each, whether it stands in block ``i``, links, one block only."""
     for group in by_group(batches, ["key", "i", "j"]):
         ids, own = group.column("vec_id").to_numpy(), group.column("own").to_numpy()
         unit = _unit(group.column("vector").to_pylist())
         linked = unit @ unit.T >= MIN_COSINE
         np.fill_diagonal(linked, False)
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
-        yield ids, own == i, linked, i == j
+        yield ids, group.column("n_equal").to_numpy(), own == i, linked, i == j
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector with the smallest id it reaches over links inside one comparison."""
-    for ids, _, linked, _ in _blocks(batches):
+    for ids, _, _, linked, _ in _blocks(batches):
         order = np.argsort(ids)
         ids, linked = ids[order], linked[np.ix_(order, order)]
         np.fill_diagonal(linked, True)
@@ -85,10 +87,10 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many vectors of the other block (or its own, if there is one) each links to."""
-    for ids, first, linked, alone in _blocks(batches):
+    for ids, copies, first, linked, alone in _blocks(batches):
         if not alone:
             linked &= first[:, None] != first[None, :]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1), pa.int64())],
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies, pa.int64())],
                                          ["vec_id", "n"])
 
 
@@ -97,11 +99,11 @@ def _compared(members: DataFrame, vectors: DataFrame) -> DataFrame:
     width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    return (members.join(shared, "key").join(vectors.select("vec_id", "vector"), "vec_id")
+    return (members.join(shared, "key").join(vectors.select("vec_id", "vector", "n_equal"), "vec_id")
             .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks"))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    "own", "vec_id", "vector")
+                    "own", "vec_id", "vector", "n_equal")
             .repartition(width, "key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
 
@@ -113,27 +115,41 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     vec_id reachable and ``kept`` marks that vector.  Null and zero vectors,
     vectors with null or non-finite parts and null labels link with nothing.
 
-    Unit vectors are projected on random directions and cut into cells; vectors
-    in the same cells of one of the hash tables are compared exactly.  A pair at
-    the threshold is missed by all tables about once in 1,500 cases.  Links lie
-    inside components, so they are counted there, block against block, and no
-    table of pairs is ever written.
+    Rows that repeat a vec_id with an equal vector and label count as one vector.
+
+    Equal vectors collapse to the one with the smallest id, so copies are never
+    compared.  Unit vectors are projected on random directions and cut into
+    cells; vectors in the same cells of one of the hash tables are compared
+    exactly.  A pair at the threshold is missed by all tables about once in
+    1,500 cases.  Links lie inside components, so they are counted there, block
+    against block, and no table of pairs is ever written.
     """
     checkpointing(embeddings.sparkSession)
     found = (embeddings.select("vec_id", "embedding", F.col("label").cast("string"))
              .mapInArrow(_hashed, "vec_id bigint, label string, vector binary,"
-                                  " cells array<array<bigint>>").checkpoint())
-    members = (found.select("vec_id", "label", F.octet_length("vector").alias("size"),
-                            F.posexplode("cells").alias("table", "cell"))
+                                  " cells array<array<bigint>>")
+             .withColumn("print", F.sha2("vector", 256)).checkpoint())
+    equal = ["label", "print"]
+    rows, parts = in_parts(found.select("vec_id", *equal).distinct(), "vec_id", equal)
+    parts = parts.checkpoint()
+    first = parts.select(F.col("first_id").alias("vec_id"), *equal, "n_equal").distinct()
+    distinct = found.join(first, ["vec_id", *equal]).dropDuplicates(["vec_id", *equal]).checkpoint()
+    members = (distinct.select("vec_id", "label", F.octet_length("vector").alias("size"),
+                               F.posexplode("cells").alias("table", "cell"))
                .select(F.xxhash64("label", "size", "table", "cell").alias("key"), "vec_id"))
     groups = connected_components(
-        _compared(members, found).mapInArrow(_joined, "a bigint, b bigint")).checkpoint()
+        _compared(members, distinct).mapInArrow(_joined, "a bigint, b bigint")).checkpoint()
     counts = (_compared(groups.select(F.col("component_id").alias("key"), F.col("id").alias("vec_id")),
-                        found)
+                        distinct)
               .mapInArrow(_counted, "vec_id bigint, n bigint")
-              .groupBy("vec_id").agg(F.sum("n").alias("n_links")))
-    return (embeddings.select("vec_id").join(counts, "vec_id", "left")
-            .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+              .groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n").alias("n")))
+    known = (parts.join(counts, "first_id", "left")
+             .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
+             .select(*equal, "part", (F.coalesce("n", F.lit(0)) + F.col("n_equal") - 1).alias("n_links"),
+                     F.coalesce("component_id", "first_id").alias("component_id")))
+    linked = (rows.join(known, [*equal, "part"]).groupBy("vec_id")
+              .agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id")))
+    return (embeddings.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"),
                     F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept")))
