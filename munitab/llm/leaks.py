@@ -18,6 +18,9 @@ MASKS = ("110101101", "1011100101", "11001010011", "111010011",
          "11110011", "11100000111", "1101000000111")
 # A leak: within WINDOW words in line, at least MATCHED equal.
 WINDOW, MATCHED = 16, 12
+# Items of this many words up to MATCHED - 1 are found where they stand unchanged;
+# shorter ones are phrases that any text may hold.
+SHORTEST = 5
 # Characters of benchmark text searched for in one pass over the documents.
 PART_CHARS = 20_000_000
 # Bytes between words: ASCII signs that are neither letters nor digits.
@@ -50,12 +53,16 @@ class _Part:
             self.words, counts = _words(texts)
             ends = np.cumsum(counts)
             self.starts, self.ends = ends - counts, ends
+            self.needed = np.minimum(counts, MATCHED)
             self.masks = []
-            for mask in MASKS:
+            whole = ["1" * n for n in range(SHORTEST, MATCHED) if (counts == n).any()]
+            for mask in (*MASKS, *whole):
                 seeds = _seeds(self.words, mask)
                 places = np.arange(len(seeds))
-                inside = np.searchsorted(ends, places, "right") == np.searchsorted(
-                    ends, places + len(mask) - 1, "right")
+                item = np.searchsorted(ends, places, "right")
+                inside = item == np.searchsorted(ends, places + len(mask) - 1, "right")
+                if mask in whole:
+                    inside &= counts[item] == len(mask)
                 order = places[inside][np.argsort(seeds[inside])]
                 present = np.zeros(1 << _TABLE_BITS, bool)
                 present[(seeds[order] >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
@@ -76,10 +83,11 @@ class _Part:
         for shift, item, doc in lines:
             first = max(self.starts[item], starts[doc] - shift)
             last = min(self.ends[item], ends[doc] - shift)
-            if last - first >= MATCHED:
+            needed = self.needed[item]
+            if last - first >= needed >= SHORTEST:
                 equal = np.cumsum([0, *(self.words[first:last] == words[first + shift:last + shift])])
                 wide = min(WINDOW, last - first)
-                if (equal[wide:] - equal[:-wide]).max() >= MATCHED:
+                if (equal[wide:] - equal[:-wide]).max() >= needed:
                     items = found.setdefault(doc, {})
                     number = int(self.item_ids[item])
                     items[number] = max(items.get(number, 0), int(equal[-1]))
@@ -92,8 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  A document
     contains an item when 12 of 16 words in line are equal, letters and digits
     only, so a few replaced words do not hide a passage.  ``n_words`` counts the
-    equal words.  Items with fewer than 12 words, null texts and null item ids
-    find nothing.
+    equal words.  Items of 5 to 11 words must stand there whole and unchanged.
+    Shorter items, null texts and null item ids find nothing.
 
     Benchmark texts are small beside the documents: they are held in memory in
     parts of bounded size, and each part is one pass over the documents.
