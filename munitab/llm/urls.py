@@ -1,8 +1,7 @@
 """URL filter: rules first, then character language models of accepted and rejected URLs.
 
-Everything runs as DataFrame expressions.  The models see URLs over a small
-alphabet (letters, one sign for digits, and ``. / - ^ _``), so their tables hold
-at most 32 ** ORDER character sequences whatever the number of URLs.
+Everything runs as DataFrame expressions.  The models see every character of a
+URL as it is, each with up to five characters before it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,12 @@ from pyspark.sql import functions as F
 from munitab.session import checkpointing
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ORDER, SIGNS = 4, 32
+# Characters of a sequence: one that is predicted and those before it.
+ORDER = 6
+# Chance of a character that no training URL has, the same for both models.
+UNSEEN = 1 / 256
+# One in so many labelled URLs sets the threshold instead of training the models.
+HELD_OUT = 4
 # Weight of the shorter context's estimate, as a number of observations.
 PRIOR = 4.0
 # Verdict and rule: a host suffix with a path prefix.
@@ -47,8 +51,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _sequences(urls: DataFrame) -> DataFrame:
     """Every URL's character sequences: one row for each character with those before it."""
-    plain = F.translate("url", UPPER + "0123456789", LOWER + "0" * 10)
-    padded = F.concat(F.lit("^" * (ORDER - 1)), F.regexp_replace(plain, "[^a-z0./-]", "_"))
+    # The sign 0x02, which no URL holds, stands for the start.
+    padded = F.concat(F.lit("\x02" * (ORDER - 1)), "url")
     return (urls.where("length(url) > 0").withColumn("signs", padded)
             .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("url"))))
             .withColumn("sequence", F.expr(f"substring(signs, at, {ORDER})")).drop("signs", "at"))
@@ -74,7 +78,7 @@ def log_ratios(labelled: DataFrame) -> DataFrame:
         totals = level.groupBy("context").agg(*(F.sum(s).alias(f"{s}_all") for s in sides))
         level = level.join(totals, "context")
         if shorter is None:
-            level = level.withColumns({f"{s}_less": F.lit(1 / SIGNS) for s in sides})
+            level = level.withColumns({f"{s}_less": F.lit(UNSEEN) for s in sides})
         else:
             level = level.withColumn("suffix", F.expr(f"right(key, {length - 1})")).join(shorter, "suffix")
         chances = {s: (F.col(s) + PRIOR * F.col(f"{s}_less")) / (F.col(f"{s}_all") + PRIOR) for s in sides}
@@ -85,35 +89,42 @@ def log_ratios(labelled: DataFrame) -> DataFrame:
 
 
 def score_urls(labelled: DataFrame) -> DataFrame:
-    """(url, accepted, score): mean log-likelihood difference per character."""
-    # At most SIGNS ** ORDER rows, about a million, so every executor can hold them.
-    ratios = F.broadcast(log_ratios(labelled))
-    scored = _sequences(labelled).join(ratios, "sequence").groupBy("url").agg(F.avg("ratio").alias("score"))
+    """(url, accepted, held_out, score): mean log-likelihood difference per character.
+
+    Held-out URLs do not train the models.  Spark splits the sequences that every
+    URL has, such as those of ``https``, over several tasks.
+    """
+    labelled = labelled.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0)
+    ratios = log_ratios(labelled.select("url", F.when(~F.col("held_out"), F.col("accepted")).alias("accepted")))
+    scored = (_sequences(labelled.select("url")).join(ratios, "sequence")
+              .groupBy("url").agg(F.avg("ratio").alias("score")))
     return labelled.join(scored, "url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
 
 
 def best_threshold(scored: DataFrame) -> float:
     """The score that splits accepted from rejected URLs with the fewest errors per class.
 
-    Scores are counted in steps of 0.01, so the table searched is small.  Without
-    URLs of both classes the threshold is 0.
+    Scores are counted in steps of 0.01, so the table searched is small.  The
+    threshold lies midway between the steps it parts.  Without URLs of both
+    classes it is 0.
     """
     steps = (scored.where("accepted is not null").groupBy(F.floor(F.col("score") * 100).alias("step"))
              .agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")))
     below = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best = (steps.select("step", *((F.coalesce(F.sum(s).over(below), F.lit(0)) / F.sum(s).over(whole)).alias(s)
-                                   for s in ("yes", "no")))
+    middle = (F.col("step") + F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, "step")) / 2
+    shares = ((F.coalesce(F.sum(s).over(below), F.lit(0)) / F.sum(s).over(whole)).alias(s) for s in ("yes", "no"))
+    best = (steps.select("step", middle.alias("middle"), *shares)
             .orderBy(F.col("yes") - F.col("no"), "step").first())
-    return best["step"] / 100 if best and best["yes"] is not None and best["no"] is not None else 0.0
+    return best["middle"] / 100 if best and best["yes"] is not None and best["no"] is not None else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every page's url.
 
-    URLs that a rule decides train the two models; the models decide the rest:
-    ``allow`` from the calibrated threshold on.  Null and empty URLs score 0.
-    Repeated URLs are scored once.
+    URLs that a rule decides train the two models, but for one in four, which set
+    the threshold.  The models decide the rest: ``allow`` from the threshold on.
+    Null and empty URLs score 0.  Repeated URLs are scored once.
     """
     checkpointing(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
@@ -122,7 +133,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
             .withColumn("host", host).withColumn("path", path)
             .select("url", (found["verdict"] == "allow").alias("accepted")))
     scored = score_urls(urls).checkpoint()
-    threshold = best_threshold(scored)
+    threshold = best_threshold(scored.where("held_out"))
     return (pages.select("page_id", "url").join(scored.select("url", "score"), "url", "left")
             .withColumn("host", host).withColumn("path", path).withColumn("found", found)
             .withColumn("score", F.coalesce("score", F.lit(0.0)))
