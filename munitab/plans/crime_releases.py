@@ -19,7 +19,7 @@ UNIT = ["cut_comuna", "anio"]
 LOG = "month date, n_rows bigint, n_units bigint, n_new bigint, n_replaced bigint"
 
 
-def _month(time: str):
+def month_of(time: str):
     return F.trunc(unix_day(time), "month")
 
 
@@ -29,7 +29,7 @@ def page_changes(status: DataFrame) -> DataFrame:
     A unit's page counts from the month ``since`` on, up to but without ``until``
     (null: it still does).  ``replaces`` tells whether another page counted before.
     """
-    ok = status.where(F.col("status") == F.lit(OK)).withColumn("since", _month("fetched_at"))
+    ok = status.where(F.col("status") == F.lit(OK)).withColumn("since", month_of("fetched_at"))
     # A unit has at most one row a month here, however often it was fetched.
     order = Window.partitionBy(*UNIT).orderBy("since")
     return latest_id_per_key(ok, [*UNIT, "since"], "fetched_at", "page_id").select(
@@ -37,7 +37,7 @@ def page_changes(status: DataFrame) -> DataFrame:
         (F.row_number().over(order) > 1).alias("replaces"))
 
 
-def _months(first: date, last: date) -> list[date]:
+def months_between(first: date, last: date) -> list[date]:
     span = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [date(m // 12, m % 12 + 1, 1) for m in span]
 
@@ -52,7 +52,7 @@ def publish_monthly_releases(pages: DataFrame, comunas: DataFrame, folder: str,
     in the release before, ``n_replaced`` whose page is another one now.
     """
     spark = pages.sparkSession
-    limits = pages.agg(F.min(_month("fetched_at")).alias("first"), F.max(_month("fetched_at")).alias("last")).first()
+    limits = pages.agg(F.min(month_of("fetched_at")).alias("first"), F.max(month_of("fetched_at")).alias("last")).first()
     if limits["first"] is None:
         return spark.createDataFrame([], LOG)
     work = fresh_path(spark, "crime-releases")
@@ -63,7 +63,7 @@ def publish_monthly_releases(pages: DataFrame, comunas: DataFrame, folder: str,
     page_counts(page_bodies(pages, changes.select("page_id"))).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
 
-    months, n_rows = _months(limits["first"], limits["last"]), []
+    months, n_rows = months_between(limits["first"], limits["last"]), []
     for month in months:
         version = releases.new_version(folder)
         paths = CrimeOutputs.below(version)
