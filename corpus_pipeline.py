@@ -8,6 +8,7 @@ and reads it back for the next, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from munitab.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from munitab.llm.leaks import find_leaks
@@ -36,8 +37,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of every group of near duplicates, and one of equal rows with the same id."""
+    groups = near_duplicates(docs).checkpoint()
+    once = _without(docs, groups.where("not kept"))
+    repeated = (groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("doc_id").checkpoint())
+    if repeated.isEmpty():
+        return once
+    firsts = once.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return _without(once, repeated).union(firsts)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
