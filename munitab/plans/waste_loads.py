@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from munitab import releases
 from munitab.functions.columns import unix_day
 from munitab.operators.delimited import decoded_text, file_records
-from munitab.plans.crime_releases import month_of, months_between
+from munitab.plans.crime_releases import month_of
 from munitab.plans.waste import WASTE_COLUMNS, selected_files
 from munitab.session import fresh_path, shuffle_partitions
 from munitab.sources.landed import read_table
@@ -68,7 +68,7 @@ def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_every_month(files: DataFrame, folder: str) -> DataFrame:
-    """Load at the end of every calendar month what was downloaded until then, and return the log.
+    """Load at the end of every calendar month with downloads what came until then, and return the log.
 
     Log: ``n_files`` that count, ``n_parsed`` contents new in that load and
     ``n_records`` a reader of the output sees afterwards.
@@ -77,10 +77,9 @@ def load_every_month(files: DataFrame, folder: str) -> DataFrame:
     path = f"{fresh_path(spark, 'waste-digests')}/digests"
     content_digests(files).write.parquet(path)
     digests = spark.read.parquet(path)
-    month = month_of("downloaded_at")
-    limits = digests.agg(F.min(month).alias("first"), F.max(month).alias("last")).first()
+    months = digests.select(month_of("downloaded_at").alias("month")).where("month is not null").distinct().collect()
     log = []
-    for month in months_between(limits["first"], limits["last"]) if limits["first"] else ():
+    for month in sorted(r["month"] for r in months):
         so_far = digests.where(unix_day("downloaded_at") < F.add_months(F.lit(month), 1))
         version = load_files(files, so_far, folder, month.isoformat())
         listed = spark.read.parquet(f"{version}/files")
