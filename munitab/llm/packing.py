@@ -128,13 +128,24 @@ def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 24
     return kept
 
 
+def best_fit(sizes: list[int], counts: dict[int, int], room: int) -> tuple[int, ...]:
+    """Fill ``room`` with the largest available item that fits, again and again; ``sizes`` is ascending."""
+    items: list[int] = []
+    for size in reversed(sizes):
+        n = min(counts[size], room // size)
+        items += [size] * n
+        room -= n * size
+    return tuple(items)
+
+
 def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4000
                   ) -> list[tuple[tuple[int, ...], int]]:
     """[(lengths in one sequence, number of such sequences)] with few sequences in all.
 
-    Depth-first search: the largest length left is completed by each of its
-    undominated fillings, as many times as the counts allow, least waste first.
-    The first descent is a best-fit solution and becomes the incumbent.  A
+    Depth-first search: the largest length left is completed by its best-fit
+    filling, then by each of its undominated fillings, least waste first, as many
+    times as the counts allow.  Best fit keeps small items for the end, so the
+    first descent, the best-fit solution, is a good first incumbent.  A
     branch ends when its sequences plus a lower bound for the rest (tokens left,
     and items over half the capacity) cannot beat the incumbent.  The search
     stops at a proven optimum or after ``nodes`` branches beyond the incumbent,
@@ -163,7 +174,9 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4000
                 continue
         largest = max(left)
         rest = {**left, largest: left[largest] - 1}
-        options = fillings(sorted(rest), rest, capacity - largest)
+        sizes, room = sorted(rest), capacity - largest
+        first = best_fit(sizes, rest, room)
+        options = [first, *(f for f in fillings(sizes, rest, room) if f != first)]
         for filling in reversed(options):
             items = (largest, *filling)
             copies = min(left[s] // items.count(s) for s in set(items))
