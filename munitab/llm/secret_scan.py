@@ -133,14 +133,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by fixed pattern, their digest, and all spans as text."""
     checkpointing(spark)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = find_secrets(docs, learn_ratios(docs))
     spans = F.col("spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}")
-              for k in range(3)]
+    counts = [_count(spans, k).alias(f"n_{KINDS[k]}") for k in range(3)]
     base = F.filter(spans, lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(spans).alias("spans"))
