@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munitab.functions.markup import ATTRIBUTES, first_table_grid, link_hrefs
+from munitab.operators.batches import row_slices
 
 GRID_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -41,7 +42,7 @@ def has_table(html: Column | str) -> Column:
 
 
 def _grid_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in row_slices(batches):
         n = batch.num_columns
         grids = [first_table_grid(h) for h in batch.column(n - 1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
@@ -69,7 +70,7 @@ def grid_rows(grids: DataFrame) -> DataFrame:
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in row_slices(batches):
         n = batch.num_columns
         links = [link_hrefs(h) for h in batch.column(n - 1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
