@@ -4,6 +4,7 @@ import pyarrow as pa
 
 from munitab.operators import markup
 from munitab.operators.batches import SLICE_ROWS
+from munitab.plans import crime_reports
 
 
 def test_pages_are_read_in_slices():
@@ -14,3 +15,14 @@ def test_pages_are_read_in_slices():
         found = list(read(iter([pages])))
         assert max(b.num_rows for b in found) == SLICE_ROWS
         assert pa.Table.from_batches(found).to_pydict() == {"page_id": [*range(n)], column: [value(i) for i in range(n)]}
+
+
+def test_revised_cells_leave_a_task_in_slices():
+    def grid(text):
+        return [["", ""], ["", "Enero"], *([f"row {r}", text] for r in range(5))]
+
+    n = 3 * SLICE_ROWS
+    pairs = pa.RecordBatch.from_pydict({"page_id": range(n), "grid": [grid("2")] * n, "prev_grid": [grid("1")] * n})
+    found = list(crime_reports._changed_cells(iter([pairs])))
+    assert [b.num_rows for b in found] == [5 * SLICE_ROWS] * 3
+    assert sorted(pa.Table.from_batches(found)["page_id"].to_pylist()) == sorted([*range(n)] * 5)
