@@ -101,3 +101,10 @@ def test_forecast_follows_seasons_where_there_are_any(spark):
     found = crime_forecast.forecast(spark.createDataFrame(rows, "cut_comuna bigint, delito string, fecha date, delito_n double"))
     assert {(r.fecha.year, r.fecha.month): r.expected_n for r in found.collect()} == {
         (y, m): 100.0 if m == 7 else 1.0 for y in (2019, 2020) for m in range(1, 13)}
+
+
+def test_forecast_joins_no_counts_to_each_other(spark):
+    rows = [(1, "robo", dt.date(2020 + m // 12, m % 12 + 1, 1), float(m)) for m in range(36)]
+    found = crime_forecast.forecast(spark.createDataFrame(rows, "cut_comuna bigint, delito string, fecha date, delito_n double"))
+    # The one join brings each offence its rule.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
