@@ -61,9 +61,9 @@ def _record_batches_for(names: list[str]):
             return out
 
         for batch in batches:
-            paths = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
-            for path, text in zip(paths, texts):
+            # One file's text at a time: a batch may hold many.
+            for path, text in zip(batch.column(0), batch.column(1)):
+                path, text = path.as_py(), text.as_py()
                 if text is None:
                     continue
                 more = [n for n in dict.fromkeys(split_header(text)) if n not in names]
@@ -104,9 +104,11 @@ def file_records(files: DataFrame, columns, key_col: str = "file_path",
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        headers = [None if t is None else split_header(t) for t in texts]
-        counts = [None if t is None else sum(1 for _ in records_by_name(t, [])) for t in texts]
+        headers, counts = [], []
+        for text in batch.column(1):
+            t = text.as_py()
+            headers.append(None if t is None else split_header(t))
+            counts.append(None if t is None else sum(1 for _ in records_by_name(t, [])))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(headers, pa.list_(pa.string())), pa.array(counts, pa.int64())],
             names=[batch.schema.names[0], "header", "n_records"])

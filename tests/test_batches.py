@@ -1,8 +1,10 @@
 """Memory of tasks that read pages and files: few of them exist as Python objects at a time."""
 
+import tracemalloc
+
 import pyarrow as pa
 
-from munitab.operators import markup
+from munitab.operators import delimited, markup
 from munitab.operators.batches import SLICE_ROWS
 from munitab.plans import crime_reports
 
@@ -26,3 +28,14 @@ def test_revised_cells_leave_a_task_in_slices():
     found = list(crime_reports._changed_cells(iter([pairs])))
     assert [b.num_rows for b in found] == [5 * SLICE_ROWS] * 3
     assert sorted(pa.Table.from_batches(found)["page_id"].to_pylist()) == sorted([*range(n)] * 5)
+
+
+def test_files_of_a_batch_are_split_one_by_one():
+    files = pa.RecordBatch.from_pydict({"file_path": [str(i) for i in range(40)], "text": ["a\n" + " " * 1_000_000] * 40})
+    for read in (delimited._record_batches_for(["a"]), delimited._header_batches):
+        tracemalloc.start()
+        for _ in read(iter([files])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 20_000_000
