@@ -153,13 +153,14 @@ def page_headers(grids: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ fact
 
-def page_counts(bodies: DataFrame, subtotals=catalog.SUBTOTAL_LABELS, grouped_counts: bool = False) -> DataFrame:
-    """(fecha, cut_comuna, delito, delito_n, anio, page_id): the counts of every page by month and offence.
+def page_counts(bodies: DataFrame, subtotals=catalog.SUBTOTAL_LABELS, grouped_counts: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """(fecha, cut_comuna, delito, delito_n, anio, page_id, keep...): the counts of every page by month and offence.
 
     Counts are read as plain numbers ('1.234' is 1.234).  ``grouped_counts``
     reads them with '.' as thousands grouping instead ('1.234' is 1234).
     """
-    long = unpivot_grid(page_grids(bodies, keep=("page_id", "cut_comuna", "anio")))
+    long = unpivot_grid(page_grids(bodies, keep=("page_id", "cut_comuna", "anio", *keep)))
     kept = long.where(F.col("delitos").isNotNull() & ~F.col("delitos").isin(*subtotals))
     return kept.select(
         month_start_date("anio", "mes").alias("fecha"),
@@ -167,7 +168,7 @@ def page_counts(bodies: DataFrame, subtotals=catalog.SUBTOTAL_LABELS, grouped_co
         F.col("delitos").alias("delito"),
         (parse_locale_number("cifra") if grouped_counts else cast_numeric_lenient("cifra"))
         .alias("delito_n"),
-        "anio", "page_id",
+        "anio", "page_id", *keep,
     )
 
 

@@ -47,8 +47,8 @@ def publish_monthly_releases(pages: DataFrame, comunas: DataFrame, folder: str,
     """Publish the fact of every calendar month at ``folder``, in order, and return the log.
 
     A month's release is the fact over all pages fetched before its end.  Each page
-    that counts in any release is parsed once; a release then takes the rows of the
-    pages that count in it.  Log: ``n_units`` with a usable page, ``n_new`` without one
+    that counts in any release is parsed once, and its rows are stored with the commune
+    and the months they count in; a release then only reads its rows.  Log: ``n_units`` with a usable page, ``n_new`` without one
     in the release before, ``n_replaced`` whose page is another one now.
     """
     spark = pages.sparkSession
@@ -60,8 +60,10 @@ def publish_monthly_releases(pages: DataFrame, comunas: DataFrame, folder: str,
     status = spark.read.parquet(f"{work}/status")
     page_changes(status).write.parquet(f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
-    page_counts(page_bodies(pages, changes.select("page_id"))).write.parquet(f"{work}/counts")
-    counts = spark.read.parquet(f"{work}/counts")
+    span = ("since", "until")
+    bodies = page_bodies(pages, changes.select("page_id")).join(changes.select("page_id", *span), "page_id", "left")
+    join_dimension(page_counts(bodies, keep=span), comunas).select(*FACT_COLUMNS, *span).write.parquet(f"{work}/facts")
+    facts = spark.read.parquet(f"{work}/facts")
 
     months, n_rows = months_between(limits["first"], limits["last"]), []
     for month in months:
@@ -71,9 +73,8 @@ def publish_monthly_releases(pages: DataFrame, comunas: DataFrame, folder: str,
         so_far = status.where(unix_day("fetched_at") < end)
         so_far.write.parquet(paths.status)
         so_far.where(F.col("status") != F.lit(OK)).write.parquet(paths.rejected)
-        valid = changes.where((F.col("since") <= F.lit(month)) & (F.col("until").isNull() | (F.col("until") > F.lit(month))))
-        own = counts.join(valid.select("page_id"), "page_id", "left_semi")
-        write_fact(join_dimension(own, comunas).select(*FACT_COLUMNS), comunas, paths)
+        own = facts.where((F.col("since") <= F.lit(month)) & (F.col("until").isNull() | (F.col("until") > F.lit(month))))
+        write_fact(own.select(*FACT_COLUMNS), comunas, paths)
         releases.publish(spark, folder, version, month.isoformat())
         n_rows.append((month, spark.read.parquet(paths.fact).count()))
 
