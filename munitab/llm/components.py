@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from munitab.session import checkpointing
 
+# Links that one task handles, about; fewer would make more tasks and files than they are worth.
+TASK_LINKS = 50_000
+
 
 def _to_smallest(pairs: DataFrame, above: bool) -> DataFrame:
     """Link the neighbours of every node to its smallest neighbour (or itself).
@@ -29,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every linked id appears once.  Self-links, repeated and reversed links are
     fine; rows with a null side are ignored.  Large groups shrink to stars in a
     number of steps that grows with the logarithm of their diameter; each step
-    is stored in the shared checkpoint folder, so lineage stays short.
+    is stored in the shared checkpoint folder, so lineage stays short.  The number
+    of tasks and files of a step follows the number of links, not the shuffle width.
     """
     checkpointing(links.sparkSession)
     edges = (links.where("a is not null and b is not null and a <> b")
@@ -41,9 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     state = mark(edges)
     while state[0]:
+        tasks = 1 + state[0] // TASK_LINKS
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = _to_smallest(_to_smallest(both, above=True).distinct(), above=False)
-        edges = edges.distinct().checkpoint()
+        nearer = _to_smallest(both, above=True).coalesce(tasks).distinct().coalesce(tasks)
+        edges = _to_smallest(nearer, above=False).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         before, state = state, mark(edges)
         if before == state:
             break

@@ -124,6 +124,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             .distinct()
             .mapInArrow(_profiled, "lang string, profile array<float>")
             .select("lang", array_to_vector("profile").alias("features")).checkpoint())
+    # Every model passes over these few rows dozens of times: one task per core is enough.
+    rows = rows.coalesce(labelled.sparkSession.sparkContext.defaultParallelism)
     if len(members) > 1:
         names = [F.when(F.col("lang").isin(members[f]), F.lit(float(i))) for i, f in enumerate(model.families)]
         fit = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial", standardization=False).fit(
